@@ -140,7 +140,7 @@ def dim_time(spark, source_dir: str) -> DataFrame:
 # ---- reference SQL (DuckDB, over the landed tables as views) -----------------
 # Used by the tests to state each table's rows independently of Spark.
 
-_PLAYS_CTE = """
+PLAYS_CTE_SQL = """
 plays AS (
   SELECT make_timestamp((ts // 1000) * 1000000) AS start_time,
          CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS INTEGER) END AS user_id,
@@ -149,7 +149,7 @@ plays AS (
   FROM listen_events WHERE page = 'NextSong')"""
 
 SONGPLAYS_SQL = f"""
-WITH {_PLAYS_CTE},
+WITH {PLAYS_CTE_SQL},
 cand AS (
   SELECT DISTINCT p.start_time, p.user_id, p.level, s.song_id, s.artist_id,
          p.session_id, p.location, p.user_agent
@@ -162,7 +162,7 @@ WHERE start_time IS NOT NULL AND song_id IS NOT NULL AND artist_id IS NOT NULL
 """
 
 USERS_SQL = f"""
-WITH {_PLAYS_CTE}
+WITH {PLAYS_CTE_SQL}
 SELECT DISTINCT user_id, first_name, last_name, gender, level FROM plays
 WHERE user_id IS NOT NULL AND coalesce(strlen(first_name), 0) <= 100
   AND coalesce(strlen(last_name), 0) <= 100 AND coalesce(strlen(gender), 0) <= 1
