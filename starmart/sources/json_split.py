@@ -3,9 +3,10 @@
 Log files arrive as one object per line, as pretty-printed objects one after
 another, or as objects run together (``}{``), never inside an array.  Spark's
 JSON reader returns only the first object of such a file, so bodies are split
-with a regular expression over flat objects: a brace, then any run of
+with a regular expression over objects: a brace, then any run of
 non-brace, non-quote characters or complete string literals, then the closing
-brace.  Braces and escaped quotes inside strings therefore never split.  The
+brace, with nested objects allowed to a fixed depth.  Braces and escaped
+quotes inside strings therefore never split.  The
 quantifiers are possessive, so matching is linear and never backtracks.
 
 A body is well formed when it is nothing but such objects and white space;
@@ -18,8 +19,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One flat JSON object: strings may hold braces and escaped characters.
-OBJECT_PATTERN = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def object_pattern(depth: int = 3) -> str:
+    """A JSON object whose members nest objects at most ``depth`` levels deep.
+
+    Java regular expressions cannot recurse, so the pattern is unrolled: each
+    level allows runs of non-brace, non-quote text, string literals and
+    objects of the level below.  Arrays need no special case, since only
+    braces and quotes matter for finding where an object ends.
+    """
+    inner = r'\{(?:[^{}"]++|' + _STRING + r')*+\}'
+    for _ in range(depth - 1):
+        inner = r'\{(?:[^{}"]++|' + _STRING + "|" + inner + r')*+\}'
+    return inner
+
+
+# One JSON object: strings may hold braces and escaped characters.
+OBJECT_PATTERN = object_pattern()
 # A whole body made only of such objects and white space.
 BODY_PATTERN = r"^\s*+(?:" + OBJECT_PATTERN + r"\s*+)*+$"
 

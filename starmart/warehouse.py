@@ -224,12 +224,13 @@ class Warehouse:
                 write_small_text(self.spark, self._pointer(spec.name), target)
             else:
                 good.write.insertInto(self.qualified(spec))
-            rejected = checked.where(F.size(REASONS) > 0)
-            n_rejected = rejected.count()
+            tally = checked.agg(F.count_if(F.size(REASONS) == 0).alias("ok"),
+                                F.count_if(F.size(REASONS) > 0).alias("bad")).first()
+            n_written, n_rejected = int(tally["ok"]), int(tally["bad"])
             if n_rejected:
-                (rejected.withColumn("rejected_at", F.current_timestamp())
+                (checked.where(F.size(REASONS) > 0)
+                 .withColumn("rejected_at", F.current_timestamp())
                  .write.mode("append").parquet(self.quarantine_path(spec)))
-            n_written = checked.count() - n_rejected
         finally:
             checked.unpersist()
         self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
