@@ -134,6 +134,9 @@ class Warehouse:
         make_folder(self.spark, location)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec)}")
         self.spark.sql(self._ddl(spec, location))
+        if spec.partition_by:
+            # Partition folders written before registration are listed once here.
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec)} RECOVER PARTITIONS")
 
     def exists(self, spec: TableSpec) -> bool:
         return self.location(spec) is not None
