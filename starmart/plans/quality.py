@@ -263,3 +263,72 @@ FROM users_t GROUP BY user_id HAVING count(*) > 1
 UNION ALL
 SELECT 'songs', song_id, count(*) FROM songs_t GROUP BY song_id HAVING count(*) > 1
 """
+
+
+# ---- star closure and load health ------------------------------------------------
+
+def star_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fact-to-dimension link: fact rows, and those with no partner row in the dimension.
+
+    A star is closed when every link has zero orphans.  Users are matched on
+    (user_id, level), because a user can hold a free and a paid row; a NULL
+    user_id matches a NULL user_id.  The fact total is a scalar subquery.
+    """
+    cands = _candidates(spark, source_dir)
+    fact = enforce(cands["songplays"], SONGPLAYS)
+    links = [
+        ("users", enforce(cands["users"], USERS).select("user_id", "level").distinct(),
+         ["user_id", "level"]),
+        ("songs", enforce(cands["songs"], SONGS).select("song_id").distinct(), ["song_id"]),
+        ("artists", enforce(cands["artists"], ARTISTS).select("artist_id").distinct(),
+         ["artist_id"]),
+        ("time", enforce(cands["time"], TIME).select("start_time"), ["start_time"]),
+    ]
+    total = fact.select(F.count(F.lit(1))).scalar()
+    parts = []
+    for name, dim, keys in links:
+        cond = None
+        for k in keys:
+            part = fact[k].eqNullSafe(dim[k])
+            cond = part if cond is None else cond & part
+        orphans = fact.join(dim, cond, "left_anti")
+        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
+                     .select(F.lit(f"songplays->{name}").alias("link"),
+                             total.alias("fact_rows"), "orphan_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+STAR_INTEGRITY_REPORT_SQL = f"""
+WITH sp AS ({star.SONGPLAYS_SQL}), u AS ({star.USERS_SQL}), so AS ({star.SONGS_SQL}),
+ar AS ({star.ARTISTS_SQL}), t AS ({star.TIME_SQL})
+SELECT 'songplays->users' AS link, (SELECT count(*) FROM sp) AS fact_rows,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.user_id IS NOT DISTINCT FROM sp.user_id
+                                           AND u.level IS NOT DISTINCT FROM sp.level)) AS orphan_rows
+FROM sp
+UNION ALL
+SELECT 'songplays->songs', (SELECT count(*) FROM sp),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM so WHERE so.song_id = sp.song_id)) FROM sp
+UNION ALL
+SELECT 'songplays->artists', (SELECT count(*) FROM sp),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM ar WHERE ar.artist_id = sp.artist_id)) FROM sp
+UNION ALL
+SELECT 'songplays->time', (SELECT count(*) FROM sp),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.start_time = sp.start_time)) FROM sp
+"""
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per staging table, problem and column: files and records the raw loads would set aside."""
+    from starmart.sources.json_load import catalogue_outcome, event_log_outcome, problems_of
+    from starmart.sources.tables import read_table as read
+    logs = problems_of(event_log_outcome(read(spark, source_dir, "log_files"),
+                                         read(spark, source_dir, "log_jsonpaths")))
+    songs = problems_of(catalogue_outcome(read(spark, source_dir, "song_files")))
+    both = (logs.withColumn("table_name", F.lit("staging_events"))
+            .unionByName(songs.withColumn("table_name", F.lit("staging_songs"))))
+    return (both.groupBy("table_name", "problem", "column_name")
+            .agg(F.countDistinct("file_path").alias("files"),
+                 F.count(F.col("record_index")).alias("records")))

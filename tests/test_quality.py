@@ -26,3 +26,22 @@ def test_quality_report_matches_reference_sql(spark, sf01, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
 def test_quality_report_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
+
+
+def test_star_integrity_report_matches_reference_sql(spark, sf01):
+    assert_same_rows(quality.star_integrity_report(spark, sf01), sf01,
+                     quality.STAR_INTEGRITY_REPORT_SQL)
+
+
+def test_quarantine_summary_agrees_with_validation(spark, sf01):
+    from starmart.plans import jobs
+    problems = jobs.log_file_validation(spark, sf01)
+    summary = {(r.problem, r.column_name): (r.files, r.records)
+               for r in quality.quarantine_summary(spark, sf01)
+               .where("table_name = 'staging_events'").collect()}
+    expect = {}
+    for r in problems.collect():
+        files, recs = expect.get((r.problem, r.column_name), (set(), 0))
+        files.add(r.file_path)
+        expect[(r.problem, r.column_name)] = (files, recs + (r.record_index is not None))
+    assert summary == {k: (len(f), n) for k, (f, n) in expect.items()}
