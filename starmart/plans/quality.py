@@ -24,23 +24,27 @@ from starmart.spec import ARTISTS, SONGPLAYS, SONGS, STAR_SPECS, TIME, USERS
 def staging_events_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per column of the log: rows, NULLs, empty strings and distinct non-NULL values.
 
-    All columns are profiled in one aggregate (one scan, one shuffle of
-    partial results), then turned into one row per column.
+    The table is unpivoted to (column, value) pairs and counted per pair, so
+    one shuffle of partial counts serves every column, and a common value is
+    combined inside each task.  Values are compared as text: exact for text
+    and integers, and doubles with -0.0 folded into 0.0 as Spark's own
+    distinct does.
     """
     e = log(spark, source_dir)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    items = []
     for f in e.schema.fields:
         c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"{f.name}__n"))
-        empty = F.count_if(c == "") if isinstance(f.dataType, T.StringType) else F.lit(0).cast("long")
-        aggs.append(empty.alias(f"{f.name}__e"))
-        aggs.append(F.countDistinct(c).alias(f"{f.name}__d"))
-    wide = e.agg(*aggs)
-    rows = [F.struct(F.lit(f.name).alias("column_name"), F.col("_rows").alias("rows"),
-                     F.col(f"`{f.name}__n`").alias("nulls"), F.col(f"`{f.name}__e`").alias("empties"),
-                     F.col(f"`{f.name}__d`").alias("distinct_values"))
-            for f in e.schema.fields]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        items.append(F.struct(F.lit(f.name).alias("column_name"), c.cast("string").alias("v"),
+                              F.lit(isinstance(f.dataType, T.StringType)).alias("text")))
+    pairs = e.select(F.explode(F.array(*items)).alias("x")).select("x.*")
+    per_value = pairs.groupBy("column_name", "v", "text").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("text") & (F.col("v") == ""), F.col("n")).otherwise(0)).alias("empties"),
+        F.count("v").alias("distinct_values"))
 
 
 def staging_events_profile_sql(columns: list[tuple[str, bool]]) -> str:
