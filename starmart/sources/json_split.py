@@ -73,7 +73,7 @@ def read_raw_files(spark, folder: str) -> DataFrame:
     becomes one row, so a single file must fit in one task; the landed log
     files are at most a few megabytes each.
     """
-    return (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-            .text(folder)
+    return (spark.read.option("recursiveFileLookup", "true")
+            .text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("value").alias("body")))
