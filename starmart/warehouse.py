@@ -13,7 +13,8 @@ a small pointer file names the current one, so:
   from their pointers, which is what restarts rely on.
 
 Every append checks the table spec: rows breaking NOT NULL or a text limit
-are written to a quarantine folder with their reasons instead of the table.
+are set aside with their reasons (the table's ``valid=false`` folder) in the
+same single pass that writes the table.
 Layouts follow the spec: a distribution key becomes Spark bucketing (with
 the sort key sorting each bucket), so tables bucketed alike on the same key
 join without a shuffle; a sort key alone becomes range partitioning plus a
@@ -26,13 +27,12 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import REASONS, with_reasons
 from starmart.operators.identity import next_identity, with_identity
 from starmart.session import fresh_database_name
-from starmart.sources.json_load import persisted
 from starmart.spec import ALL_SPECS, TableSpec
 
 
@@ -89,7 +89,16 @@ class WriteResult:
 
 
 class Warehouse:
-    """A database of spec'd tables below ``root``."""
+    """A database of spec'd tables below ``root``.
+
+    Each table version folder holds every row a write checked: rows that pass
+    land in ``valid=true``, rows breaking a rule (with their reasons) in
+    ``valid=false``.  Two catalog tables share the folder: ``<name>`` reads
+    only ``valid=true`` with the declared schema and layout, and the writer
+    table ``<name>__w`` (partitioned by ``valid``) receives inserts.  A write
+    is therefore one pass over its input, with the row counts observed during
+    that pass; nothing is cached.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None,
                  buckets: int | None = None, length_unit: str = "bytes"):
@@ -98,6 +107,7 @@ class Warehouse:
         self.database = database or fresh_database_name("wh")
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.length_unit = length_unit
+        self._empty: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     # ---- names and locations -------------------------------------------------
@@ -105,6 +115,9 @@ class Warehouse:
         name = spec if isinstance(spec, str) else spec.name
         return f"`{self.database}`.`{name}`"
 
+    def _writer_name(self, spec: TableSpec) -> str:
+        return f"{spec.name}__w"
+
     def _pointer(self, name: str) -> str:
         return f"{self.root}/_current/{name}"
 
@@ -116,26 +129,44 @@ class Warehouse:
         return read_small_text(self.spark, self._pointer(spec.name)) or None
 
     def quarantine_path(self, spec: TableSpec) -> str:
-        return f"{self.root}/_quarantine/{spec.name}"
+        """Glob of the set-aside rows of every version of the table."""
+        return f"{self.root}/{spec.name}/v-*/valid=false"
 
     # ---- catalog -------------------------------------------------------------
-    def _ddl(self, spec: TableSpec, location: str) -> str:
-        cols = ", ".join(f"`{c.name}` {c.dtype.simpleString()}" for c in spec.columns)
+    def _layout(self, spec: TableSpec, partitions: tuple[str, ...]) -> str:
         layout = ""
-        if spec.partition_by:
-            layout += " PARTITIONED BY (" + ", ".join(spec.partition_by) + ")"
+        if partitions:
+            layout += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partitions) + ")"
         if spec.dist_key:
             sort = f" SORTED BY (`{spec.sort_key}`)" if spec.sort_key else ""
             layout += f" CLUSTERED BY (`{spec.dist_key}`){sort} INTO {self.buckets} BUCKETS"
+        return layout
+
+    def _ddl(self, spec: TableSpec, location: str) -> str:
+        cols = ", ".join(f"`{c.name}` {c.dtype.simpleString()}" for c in spec.columns)
         return (f"CREATE TABLE IF NOT EXISTS {self.qualified(spec)} ({cols}) USING parquet"
-                f"{layout} LOCATION '{location}'")
+                f"{self._layout(spec, spec.partition_by)} LOCATION '{location}'")
+
+    def _writer_ddl(self, spec: TableSpec, location: str) -> str:
+        data = [c for c in spec.columns if c.name not in spec.partition_by]
+        parts = [spec.column(c) for c in spec.partition_by]
+        cols = [f"`{c.name}` {c.dtype.simpleString()}" for c in data]
+        cols += [f"`{REASONS}` array<string>", "`valid` boolean"]
+        cols += [f"`{c.name}` {c.dtype.simpleString()}" for c in parts]
+        return (f"CREATE TABLE IF NOT EXISTS {self.qualified(self._writer_name(spec))} "
+                f"({', '.join(cols)}) USING parquet"
+                f"{self._layout(spec, ('valid',) + tuple(spec.partition_by))} LOCATION '{location}'")
 
     def _register(self, spec: TableSpec, location: str) -> None:
-        make_folder(self.spark, location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec)}")
-        self.spark.sql(self._ddl(spec, location))
+        reader_location = f"{location}/valid=true"
+        make_folder(self.spark, reader_location)
+        for name in (spec.name, self._writer_name(spec)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(self._writer_ddl(spec, location))
+        self.spark.sql(self._ddl(spec, reader_location))
+        # Partition folders written before registration are listed once here.
+        self.spark.sql(f"ALTER TABLE {self.qualified(self._writer_name(spec))} RECOVER PARTITIONS")
         if spec.partition_by:
-            # Partition folders written before registration are listed once here.
             self.spark.sql(f"ALTER TABLE {self.qualified(spec)} RECOVER PARTITIONS")
 
     def exists(self, spec: TableSpec) -> bool:
@@ -151,6 +182,7 @@ class Warehouse:
         location = self._new_location(spec.name)
         self._register(spec, location)
         write_small_text(self.spark, self._pointer(spec.name), location)
+        self._empty.add(spec.name)
 
     def drop(self, spec: TableSpec) -> None:
         """Remove a table and its rows from view; no error when it is absent.
@@ -159,9 +191,11 @@ class Warehouse:
         may still be read by someone else, and a later create starts a new
         version folder.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec)}")
+        for name in (spec.name, self._writer_name(spec)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         if path_exists(self.spark, self._pointer(spec.name)):
             write_small_text(self.spark, self._pointer(spec.name), "")
+        self._empty.discard(spec.name)
 
     def reset(self, specs=ALL_SPECS) -> None:
         """Drop and recreate every table from one list of specs."""
@@ -205,39 +239,36 @@ class Warehouse:
 
     def _write_checked(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> WriteResult:
         self.create(spec)
-        checked = persisted(with_reasons(self._conform(df, spec), spec, self.length_unit))
-        try:
-            good = checked.where(F.size(REASONS) == 0).drop(REASONS)
-            target = self.location(spec)
-            if overwrite:
-                target = self._new_location(spec.name)
-            if spec.identity:
-                start = 0 if overwrite else next_identity(self.table(spec), spec.identity)
-                good = with_identity(good, spec.identity, start)
-            good = self._laid_out(good.select(*spec.names), spec)
-            if overwrite:
-                staging_name = f"{spec.name}__v{uuid.uuid4().hex[:8]}"
-                staging = TableSpec(staging_name, spec.columns, spec.primary_key, spec.identity,
-                                    spec.dist_key, spec.sort_key, spec.partition_by)
-                make_folder(self.spark, target)
-                self.spark.sql(self._ddl(staging, target))
-                good.write.insertInto(self.qualified(staging))
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staging)}")
-                self._register(spec, target)
-                write_small_text(self.spark, self._pointer(spec.name), target)
-            else:
-                good.write.insertInto(self.qualified(spec))
-            tally = checked.agg(F.count_if(F.size(REASONS) == 0).alias("ok"),
-                                F.count_if(F.size(REASONS) > 0).alias("bad")).first()
-            n_written, n_rejected = int(tally["ok"]), int(tally["bad"])
-            if n_rejected:
-                (checked.where(F.size(REASONS) > 0)
-                 .withColumn("rejected_at", F.current_timestamp())
-                 .write.mode("append").parquet(self.quarantine_path(spec)))
-        finally:
-            checked.unpersist()
-        self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
-        return WriteResult(spec.name, n_written, n_rejected)
+        checked = with_reasons(self._conform(df, spec), spec, self.length_unit)
+        if spec.identity:
+            fresh = overwrite or spec.name in self._empty
+            start = 0 if fresh else next_identity(
+                self.spark.table(self.qualified(self._writer_name(spec))), spec.identity)
+            checked = with_identity(checked, spec.identity, start)
+        data = [c.name for c in spec.columns if c.name not in spec.partition_by]
+        rows = self._laid_out(checked, spec).select(
+            *data, REASONS, (F.size(REASONS) == 0).alias("valid"), *spec.partition_by)
+        tally = Observation(f"tally_{uuid.uuid4().hex[:8]}")
+        rows = rows.observe(tally, F.count_if("valid").alias("ok"),
+                            F.count_if(~F.col("valid")).alias("bad"))
+        if overwrite:
+            target = self._new_location(spec.name)
+            staging = f"{spec.name}__v{uuid.uuid4().hex[:8]}"
+            make_folder(self.spark, target)
+            staged = TableSpec(staging, spec.columns, spec.primary_key, spec.identity,
+                               spec.dist_key, spec.sort_key, spec.partition_by)
+            self.spark.sql(self._writer_ddl(staged, target))
+            rows.write.insertInto(self.qualified(self._writer_name(staged)))
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(self._writer_name(staged))}")
+            self._register(spec, target)
+            write_small_text(self.spark, self._pointer(spec.name), target)
+        else:
+            rows.write.insertInto(self.qualified(self._writer_name(spec)))
+        self._empty.discard(spec.name)
+        for name in (spec.name, self._writer_name(spec)):
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        counts = tally.get
+        return WriteResult(spec.name, int(counts.get("ok") or 0), int(counts.get("bad") or 0))
 
     def append(self, spec: TableSpec, df: DataFrame) -> WriteResult:
         """Append rows matched to the table's data columns by position."""
@@ -255,10 +286,13 @@ class Warehouse:
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
 
     def quarantined(self, spec: TableSpec) -> DataFrame | None:
-        path = self.quarantine_path(spec)
-        if not path_exists(self.spark, path):
+        """Rows set aside by any write of the table, with their reasons."""
+        fs, p = _jpath(self.spark, self.root)
+        matches = fs.globStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            self.quarantine_path(spec)))
+        if not matches:
             return None
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self.quarantine_path(spec))
 
     # ---- commit records for restartable loads -------------------------------
     def _commit_marker(self, run: str, name: str) -> str:
