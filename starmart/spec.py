@@ -186,6 +186,36 @@ TIME = TableSpec(
     sort_key="start_time",
 )
 
+# Current profile per user, kept by merging newer log rows (one row per user_id).
+USERS_LATEST = TableSpec(
+    "users_latest",
+    (
+        _c("user_id", I),
+        _c("first_name", S),
+        _c("last_name", S),
+        _c("gender", S),
+        _c("level", S),
+        _c("location", S),
+        _c("last_ts", L, required=True),
+        _c("session_id", I),
+        _c("item_in_session", I),
+    ),
+    primary_key=("user_id",),
+)
+
+# Free/paid validity intervals per user, keyed on (user_id, valid_from).
+USER_LEVEL_HISTORY = TableSpec(
+    "user_level_history",
+    (
+        _c("user_id", I),
+        _c("level", S),
+        _c("valid_from", TS, required=True),
+        _c("valid_to", TS),
+    ),
+    primary_key=("user_id", "valid_from"),
+    sort_key="valid_from",
+)
+
 STAGING_SPECS = (STAGING_EVENTS, STAGING_SONGS)
 STAR_SPECS = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_SPECS = STAGING_SPECS + STAR_SPECS

@@ -43,9 +43,8 @@ def sf01():
 
 @pytest.fixture(scope="session")
 def odd():
-    path = os.path.join(data_root(), "..", "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-    return os.path.normpath(path)
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
 
 
 TABLES = ("listen_events", "song_records", "log_files", "song_files", "log_jsonpaths")

@@ -74,3 +74,13 @@ def test_merge_latest_is_split_invariant(spark, sf01):
     key = lambda r: r.user_id
     assert sorted(whole.collect(), key=key) == sorted(step.collect(), key=key)
     assert whole.count() == whole.select("user_id").distinct().count()
+
+
+def test_upsert_twice_keeps_one_row_per_user(spark, sf01):
+    from starmart.session import fresh_folder
+    root = fresh_folder(spark, "test_upsert")
+    first = sessions.upsert_users_latest(spark, sf01, root=root)
+    again = sessions.upsert_users_latest(spark, sf01, root=root)
+    key = lambda r: r.user_id
+    assert sorted(first.collect(), key=key) == sorted(again.collect(), key=key)
+    assert again.count() == again.select("user_id").distinct().count()
