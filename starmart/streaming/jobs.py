@@ -12,6 +12,7 @@ for queries started afterwards.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,19 @@ def _merge_intervals(items: list[tuple[int, int, int, int]], gap: int):
     return out
 
 
+def _chunk_intervals(pdf: pd.DataFrame, gap: int) -> list[tuple[int, int, int, int]]:
+    """Sessions of one chunk of rows, computed column-wise: sort, split at gaps, sum."""
+    if pdf.empty:
+        return []
+    pdf = pdf.sort_values("ts", kind="stable")
+    ts = pdf["ts"].to_numpy(dtype=np.int64)
+    starts = np.concatenate(([True], np.diff(ts) > gap))
+    group = np.cumsum(starts)
+    agg = pd.DataFrame({"g": group, "ts": ts, "p": pdf["is_play"].to_numpy(dtype=np.int64)}) \
+        .groupby("g").agg(s=("ts", "min"), e=("ts", "max"), n=("ts", "size"), p=("p", "sum"))
+    return list(zip(agg["s"].tolist(), agg["e"].tolist(), agg["n"].tolist(), agg["p"].tolist()))
+
+
 def session_state_update(key, chunks, state, gap: int = INACTIVITY_GAP_MS):
     """Fold new (deduplicated) rows of one user into its stored sessions.
 
@@ -146,8 +160,7 @@ def session_state_update(key, chunks, state, gap: int = INACTIVITY_GAP_MS):
         starts, ends, events, plays = state.get
         sessions = list(zip(starts, ends, events, plays))
     for pdf in chunks:
-        points = [(int(t), int(t), 1, int(p)) for t, p in zip(pdf["ts"], pdf["is_play"])]
-        sessions = _merge_intervals(sessions + _merge_intervals(points, gap), gap)
+        sessions = _merge_intervals(sessions + _chunk_intervals(pdf, gap), gap)
     state.update(([s[0] for s in sessions], [s[1] for s in sessions],
                   [s[2] for s in sessions], [s[3] for s in sessions]))
     user = None if key[0] is None else int(key[0])

@@ -21,6 +21,7 @@ CASES = [
     (sessions.song_transitions, sessions.SONG_TRANSITIONS_SQL),
     (sessions.consecutive_repeat_plays, sessions.CONSECUTIVE_REPEAT_PLAYS_SQL),
     (sessions.upsert_users_latest, sessions.UPSERT_USERS_LATEST_SQL),
+    (sessions.artist_adjacent_pairs, sessions.ARTIST_ADJACENT_PAIRS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
