@@ -151,7 +151,7 @@ class Warehouse:
         data = [c for c in spec.columns if c.name not in spec.partition_by]
         parts = [spec.column(c) for c in spec.partition_by]
         cols = [f"`{c.name}` {c.dtype.simpleString()}" for c in data]
-        cols += [f"`{REASONS}` array<string>", "`valid` boolean"]
+        cols += [f"`{REASONS}` array<string>", "`detail` string", "`valid` boolean"]
         cols += [f"`{c.name}` {c.dtype.simpleString()}" for c in parts]
         return (f"CREATE TABLE IF NOT EXISTS {self.qualified(self._writer_name(spec))} "
                 f"({', '.join(cols)}) USING parquet"
@@ -237,17 +237,32 @@ class Warehouse:
                     .sortWithinPartitions(spec.sort_key))
         return df
 
-    def _write_checked(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> WriteResult:
+    def _write_checked(self, spec: TableSpec, df: DataFrame, overwrite: bool,
+                       reasons: str | None = None, detail: str | None = None) -> WriteResult:
         self.create(spec)
-        checked = with_reasons(self._conform(df, spec), spec, self.length_unit)
+        side = [c for c in (reasons, detail) if c]
+        data_df = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in side])
+        conformed = self._conform(data_df, spec)
+        if side:
+            # Keep the side columns next to the conformed data (same rows, same order).
+            conformed = df.select(*[F.col(f"`{src}`").cast(spec.column(dst).dtype).alias(dst)
+                                    for src, dst in zip(data_df.columns, spec.data_columns)],
+                                  *[F.col(f"`{c}`").alias(f"_side_{c}") for c in side])
+        checked = with_reasons(conformed, spec, self.length_unit)
+        if reasons:
+            checked = checked.withColumn(REASONS, F.array_distinct(F.concat(
+                F.coalesce(F.col(f"_side_{reasons}"), F.array().cast("array<string>")),
+                F.col(REASONS))))
+        detail_col = (F.when(F.size(REASONS) > 0, F.col(f"_side_{detail}")) if detail
+                      else F.lit(None).cast("string"))
         if spec.identity:
             fresh = overwrite or spec.name in self._empty
             start = 0 if fresh else next_identity(
                 self.spark.table(self.qualified(self._writer_name(spec))), spec.identity)
             checked = with_identity(checked, spec.identity, start)
         data = [c.name for c in spec.columns if c.name not in spec.partition_by]
-        rows = self._laid_out(checked, spec).select(
-            *data, REASONS, (F.size(REASONS) == 0).alias("valid"), *spec.partition_by)
+        rows = self._laid_out(checked.withColumn("detail", detail_col), spec).select(
+            *data, REASONS, "detail", (F.size(REASONS) == 0).alias("valid"), *spec.partition_by)
         tally = Observation(f"tally_{uuid.uuid4().hex[:8]}")
         rows = rows.observe(tally, F.count_if("valid").alias("ok"),
                             F.count_if(~F.col("valid")).alias("bad"))
@@ -270,19 +285,27 @@ class Warehouse:
         counts = tally.get
         return WriteResult(spec.name, int(counts.get("ok") or 0), int(counts.get("bad") or 0))
 
-    def append(self, spec: TableSpec, df: DataFrame) -> WriteResult:
-        """Append rows matched to the table's data columns by position."""
-        return self._write_checked(spec, df, overwrite=False)
+    def append(self, spec: TableSpec, df: DataFrame, reasons: str | None = None,
+               detail: str | None = None) -> WriteResult:
+        """Append rows matched to the table's data columns by position.
 
-    def overwrite(self, spec: TableSpec, df: DataFrame) -> WriteResult:
+        ``reasons`` names an array<string> column of problems found upstream
+        (for example while parsing) and ``detail`` a text column describing
+        where a row came from; both are stored only with rows set aside.
+        """
+        return self._write_checked(spec, df, False, reasons, detail)
+
+    def overwrite(self, spec: TableSpec, df: DataFrame, reasons: str | None = None,
+                  detail: str | None = None) -> WriteResult:
         """Replace the table as a whole: new version first, then the pointer moves."""
-        return self._write_checked(spec, df, overwrite=True)
+        return self._write_checked(spec, df, True, reasons, detail)
 
-    def write(self, spec: TableSpec, df: DataFrame, mode: str = "append") -> WriteResult:
+    def write(self, spec: TableSpec, df: DataFrame, mode: str = "append",
+              reasons: str | None = None, detail: str | None = None) -> WriteResult:
         if mode == "append":
-            return self.append(spec, df)
+            return self.append(spec, df, reasons, detail)
         if mode == "overwrite":
-            return self.overwrite(spec, df)
+            return self.overwrite(spec, df, reasons, detail)
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
 
     def quarantined(self, spec: TableSpec) -> DataFrame | None:

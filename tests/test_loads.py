@@ -204,3 +204,17 @@ def test_run_etl_counts_and_integrity(spark, sf001):
     assert all(again[k] == 2 * counts[k] for k in counts)
     ids = wh.table(jobs._spec("songplays")).select("songplay_id")
     assert ids.distinct().count() == ids.count()
+
+
+def test_load_sets_bad_records_aside_in_the_same_write(spark):
+    from starmart.session import fresh_folder
+    from starmart.sources.json_load import Mapping, parse_outcome
+    files = spark.createDataFrame(ODD_BODIES, "file_path string, body string")
+    paths = spark.createDataFrame([(i + 1, f"$['{k}']") for i, k in enumerate(LOG_KEYS)],
+                                  "position int, json_path string")
+    wh = Warehouse(spark, fresh_folder(spark, "test_set_aside"))
+    result = jobs.load_staging_events_into(wh, files, paths)
+    assert (result.written, result.rejected) == (9, 4)
+    aside = {(r.reasons[0], r.detail is not None) for r in wh.quarantined(STAGING_EVENTS).collect()}
+    assert aside == {("truncated", True), ("bad_number:user_id", True), ("too_long:level", True)}
+    assert sorted(r.ts for r in wh.table(STAGING_EVENTS).collect()) == [1, 2, 3, 4, 5, 6, 7, 13, 15]
