@@ -27,7 +27,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import REASONS, with_reasons
@@ -96,8 +96,8 @@ class Warehouse:
     ``valid=false``.  Two catalog tables share the folder: ``<name>`` reads
     only ``valid=true`` with the declared schema and layout, and the writer
     table ``<name>__w`` (partitioned by ``valid``) receives inserts.  A write
-    is therefore one pass over its input, with the row counts observed during
-    that pass; nothing is cached.
+    is therefore one pass over its input and nothing is cached; row counts
+    come from the stored files afterwards.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None,
@@ -263,9 +263,7 @@ class Warehouse:
         data = [c.name for c in spec.columns if c.name not in spec.partition_by]
         rows = self._laid_out(checked.withColumn("detail", detail_col), spec).select(
             *data, REASONS, "detail", (F.size(REASONS) == 0).alias("valid"), *spec.partition_by)
-        tally = Observation(f"tally_{uuid.uuid4().hex[:8]}")
-        rows = rows.observe(tally, F.count_if("valid").alias("ok"),
-                            F.count_if(~F.col("valid")).alias("bad"))
+        before = (0, 0) if (overwrite or spec.name in self._empty) else self._tally(spec)
         if overwrite:
             target = self._new_location(spec.name)
             staging = f"{spec.name}__v{uuid.uuid4().hex[:8]}"
@@ -282,8 +280,19 @@ class Warehouse:
         self._empty.discard(spec.name)
         for name in (spec.name, self._writer_name(spec)):
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
-        counts = tally.get
-        return WriteResult(spec.name, int(counts.get("ok") or 0), int(counts.get("bad") or 0))
+        ok, bad = self._tally(spec)
+        return WriteResult(spec.name, ok - before[0], bad - before[1])
+
+    def _tally(self, spec: TableSpec) -> tuple[int, int]:
+        """Stored rows kept and set aside; Parquet answers the counts from file footers.
+
+        Counting the written data (not observing the write) keeps the session
+        free of observation state, and assumes one writer per table at a time.
+        """
+        writer = self.spark.table(self.qualified(self._writer_name(spec)))
+        counts = {r["valid"]: r["n"] for r in
+                  writer.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return int(counts.get(True, 0)), int(counts.get(False, 0))
 
     def append(self, spec: TableSpec, df: DataFrame, reasons: str | None = None,
                detail: str | None = None) -> WriteResult:

@@ -4,7 +4,6 @@ import math
 import os
 
 import duckdb
-from pyspark.sql import functions as F
 
 from starmart.plans import approx, layout
 from tests.conftest import assert_same_rows

@@ -62,3 +62,10 @@ def test_upgrade_propensity_covers_free_users(spark, sf01):
     free = log.where((F.col("userId") != "") & (F.col("level") == "free")).select("userId").distinct()
     assert df.count() == free.count()
     assert df.where((F.col("upgrade_probability") < 0) | (F.col("upgrade_probability") > 1)).count() == 0
+
+
+def test_models_still_score_after_a_table_write(spark, sf001):
+    from starmart.plans import star
+    star.dim_users(spark, sf001)
+    df = models.churn_prediction(spark, sf001)
+    assert df.count() > 0
