@@ -48,7 +48,7 @@ def staging_events_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_events_profile_sql(columns: list[tuple[str, bool]]) -> str:
-    """Reference statement for the profile, given (column, is_text) pairs."""
+    """DuckDB statement of the profile, given (column, is_text) pairs."""
     parts = []
     for name, is_text in columns:
         empties = f"count(*) FILTER (WHERE \"{name}\" = '')" if is_text else "0"

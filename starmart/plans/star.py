@@ -137,7 +137,7 @@ def dim_time(spark, source_dir: str) -> DataFrame:
     return _write_one(spark, source_dir, TIME)
 
 
-# ---- reference SQL (DuckDB, over the landed tables as views) -----------------
+# ---- DuckDB statements over the landed tables as views -----------------
 # Used by the tests to state each table's rows independently of Spark.
 
 PLAYS_CTE_SQL = """

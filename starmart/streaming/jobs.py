@@ -244,7 +244,7 @@ def streaming_log_file_ingest(spark: SparkSession, source_dir: str, root: str |
     return out.select(*STAGING_EVENTS.names)
 
 
-# ---- reference SQL (DuckDB) for the final state of each stream ----------------------
+# ---- DuckDB statements of the final state of each stream ----------------------
 
 STREAMING_DEDUP_EVENTS_SQL = """
 SELECT DISTINCT artist, auth, firstName, gender, itemInSession, lastName, length, level,

@@ -19,7 +19,7 @@ IDS = [c[0].__name__ for c in CASES]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
-def test_quality_report_matches_reference_sql(spark, sf01, query, sql):
+def test_quality_report_matches_duckdb_sql(spark, sf01, query, sql):
     assert_same_rows(query(spark, sf01), sf01, sql)
 
 
@@ -28,7 +28,7 @@ def test_quality_report_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
 
 
-def test_star_integrity_report_matches_reference_sql(spark, sf01):
+def test_star_integrity_report_matches_duckdb_sql(spark, sf01):
     assert_same_rows(quality.star_integrity_report(spark, sf01), sf01,
                      quality.STAR_INTEGRITY_REPORT_SQL)
 

@@ -27,7 +27,7 @@ IDS = [c[0].__name__ for c in CASES]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
-def test_session_report_matches_reference_sql(spark, sf01, query, sql):
+def test_session_report_matches_duckdb_sql(spark, sf01, query, sql):
     assert_same_rows(query(spark, sf01), sf01, sql)
 
 

@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("build,sql,drop", CASES, ids=[c[0].__name__ for c in CASES])
-def test_star_table_matches_reference_sql(spark, sf01, build, sql, drop):
+def test_star_table_matches_duckdb_sql(spark, sf01, build, sql, drop):
     assert_same_rows(build(spark, sf01), sf01, sql, drop)
 
 
