@@ -23,6 +23,7 @@ from starmart.functions.time import epoch_ms_to_timestamp, start_time_of
 from starmart.operators.constraints import REASONS, with_reasons
 from starmart.operators.matching import PLAY_PAGE, match_songs
 from starmart.plans.star import FACT_COLUMNS
+from starmart.operators.identity import with_dense_identity
 from starmart.session import fresh_folder
 from starmart.sources.json_load import (Mapping, loadable, parse_outcome, persisted,
                                         problems_of, read_path_list)
@@ -30,11 +31,9 @@ from starmart.sources.tables import read_table, staged_songs_view
 from starmart.spec import SONGPLAYS, STAGING_EVENTS
 from starmart.streaming.sinks import (batch_rows, batch_versioned_writer, latest_versions,
                                       parquet_stream, run_available)
+from starmart.warehouse import list_names, read_small_text, write_small_text
 
 INACTIVITY_GAP_MS = 30 * 60 * 1000
-# Batch ids sit above the per-batch row ids (partition number << 33 | row),
-# so ids stay unique across batches for up to 2^11 partitions per batch.
-_ID_SHIFT = 44
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -50,10 +49,21 @@ def _log_stream(spark: SparkSession, source_dir: str, max_files: int | None = No
     return parquet_stream(spark, f"{source_dir.rstrip('/')}/listen_events.parquet", max_files)
 
 
-def _batch_ids(batch: DataFrame, batch_id: int, name: str) -> DataFrame:
-    ident = (F.lit(batch_id).cast("long") * F.lit(1 << _ID_SHIFT)
-             + F.monotonically_increasing_id()).alias(name)
-    return batch.select(ident, *batch.columns)
+def _dense_ids(root: str, name: str):
+    """Give each micro-batch's rows the next dense id range, the same on a replay.
+
+    The first free id after batch N is recorded under ``<root>/_ids/N``; batch
+    N starts from the record of the newest earlier batch, so a replayed batch
+    gets the same range and ids never repeat across batches.
+    """
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        done = [int(n) for n in list_names(spark, f"{root}/_ids") if n.isdigit() and int(n) < batch_id]
+        start = int(read_small_text(spark, f"{root}/_ids/{max(done)}")) if done else 0
+        rows, n = with_dense_identity(batch, name, start)
+        write_small_text(spark, f"{root}/_ids/{batch_id}", str(start + n))
+        return rows
+    return prepare
 
 
 # ---- append-only results through the exactly-once file sink ----------------------
@@ -202,10 +212,11 @@ def streaming_songplays(spark: SparkSession, source_dir: str, root: str | None =
                      F.col("userAgent").alias("user_agent"), "artist", "song"))
     tuples = match_songs(plays, songs).select(*FACT_COLUMNS).dropDuplicates()
 
+    ids = _dense_ids(root, "songplay_id")
+
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         checked = with_reasons(batch, SONGPLAYS)
-        good = checked.where(F.size(REASONS) == 0).drop(REASONS)
-        return _batch_ids(good, batch_id, "songplay_id")
+        return ids(checked.where(F.size(REASONS) == 0).drop(REASONS), batch_id)
 
     writer = tuples.writeStream.outputMode("append").foreachBatch(
         batch_versioned_writer(f"{root}/songplays", prepare))
@@ -227,12 +238,14 @@ def streaming_log_file_ingest(spark: SparkSession, source_dir: str, root: str |
     staging_out = f"{root}/staging_events"
     quarantine_out = f"{root}/quarantine"
 
+    ids = _dense_ids(root, STAGING_EVENTS.identity)
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
         outcome = persisted(parse_outcome(batch, mapping))
         try:
             batch_versioned_writer(quarantine_out)(problems_of(outcome), batch_id)
-            batch_versioned_writer(staging_out, lambda df, i: _batch_ids(
-                loadable(df, STAGING_EVENTS), i, STAGING_EVENTS.identity))(outcome, batch_id)
+            batch_versioned_writer(staging_out, lambda df, i: ids(
+                loadable(df, STAGING_EVENTS), i))(outcome, batch_id)
         finally:
             outcome.unpersist()
 

@@ -53,8 +53,14 @@ def batch_versioned_writer(out: str, prepare: Callable[[DataFrame, int], DataFra
         target = f"{out}/{BATCH_COL}={batch_id}"
         if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
             return
-        rows = prepare(batch, batch_id) if prepare else batch
-        rows.write.mode("append").parquet(target)
+        # A micro-batch is bounded; keeping it while it is used twice (ids, then
+        # the write) means the stream's stateful steps run once per batch.
+        batch = batch.persist()
+        try:
+            rows = prepare(batch, batch_id) if prepare else batch
+            rows.write.mode("append").parquet(target)
+        finally:
+            batch.unpersist()
     return write
 
 

@@ -135,3 +135,11 @@ def test_overwrite_replaces_and_append_doubles(spark, golden):
     assert wh.count(SONGS) == 8
     wh.overwrite(SONGS, star.song_candidates(songs))
     assert wh.count(SONGS) == 4
+
+
+def test_dense_identity_is_gapless_from_start(spark):
+    from starmart.operators.identity import with_dense_identity
+    df = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "v")
+    got, n = with_dense_identity(df.repartition(5), "rid", 100)
+    ids = sorted(r.rid for r in got.collect())
+    assert n == 1000 and ids == list(range(100, 1100))
