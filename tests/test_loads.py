@@ -218,3 +218,11 @@ def test_load_sets_bad_records_aside_in_the_same_write(spark):
     aside = {(r.reasons[0], r.detail is not None) for r in wh.quarantined(STAGING_EVENTS).collect()}
     assert aside == {("truncated", True), ("bad_number:user_id", True), ("too_long:level", True)}
     assert sorted(r.ts for r in wh.table(STAGING_EVENTS).collect()) == [1, 2, 3, 4, 5, 6, 7, 13, 15]
+
+
+def test_jsonpaths_document_becomes_a_path_list(spark, tmp_path):
+    from starmart.sources.json_load import read_jsonpaths_file
+    doc = tmp_path / "paths.json"
+    doc.write_text(json.dumps({"jsonpaths": [f"$['{k}']" for k in LOG_KEYS]}, indent=2))
+    paths = read_jsonpaths_file(spark, str(doc))
+    assert read_path_list(paths) == [f"$['{k}']" for k in LOG_KEYS]
