@@ -37,7 +37,7 @@ from starmart.sources.json_load import (Mapping, parse_outcome, persisted, probl
                                         read_path_list)
 from starmart.sources.tables import read_table
 from starmart.spec import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from starmart.warehouse import Warehouse, list_names, read_small_text, write_small_text
+from starmart.warehouse import Warehouse, list_names, write_small_text
 
 CATALOGUE_BATCH = "0000-00-00-catalogue"
 _ID_SHIFT = 40
@@ -60,15 +60,16 @@ class IncrementalLoad:
         self.wh.attach()
 
     # ---- commit records ----------------------------------------------------
-    def _commit_path(self, batch: str) -> str:
-        return f"{self.root}/_commits/{batch}"
+    def _commit_path(self, batch: str, attempt: str) -> str:
+        return f"{self.root}/_commits/{batch}@{attempt}"
 
     def committed(self) -> dict[str, str]:
+        """Committed attempt per batch, from one listing of the commit records."""
         out = {}
         for name in list_names(self.spark, f"{self.root}/_commits"):
-            text = read_small_text(self.spark, self._commit_path(name))
-            if text:
-                out[name] = json.loads(text)["attempt"]
+            batch, sep, attempt = name.rpartition("@")
+            if sep and not name.startswith("."):
+                out[batch] = attempt
         return out
 
     def _visible(self, path: str, extra: dict[str, str] | None = None) -> DataFrame | None:
@@ -139,34 +140,33 @@ class IncrementalLoad:
         loaded = self.loaded_paths()
         if loaded is not None:
             files = files.join(loaded.select("file_path"), "file_path", "left_anti")
-        files = files.persist()
-        try:
-            if not files.isEmpty():
-                (files.select("file_path", "batch").withColumn("attempt", F.lit(attempt))
-                 .write.mode("append").partitionBy("batch", "attempt")
-                 .parquet(f"{self.root}/ledger"))
-                current = {b: attempt for b in batches}
-                if catalogue:
-                    self._stage(files, mapping, STAGING_SONGS, f"{self.root}/staging_songs", attempt,
-                                F.lit(CATALOGUE_BATCH))
-                    songs = self._visible(f"{self.root}/staging_songs", current)
-                    songs = songs.drop(STAGING_SONGS.identity)
-                    self._merge(SONGS, star.song_candidates(songs))
-                    self._merge(ARTISTS, star.artist_candidates(songs))
-                else:
-                    folder = f"{self.root}/staging_events"
-                    self._stage(files, mapping, STAGING_EVENTS, folder, attempt, batch_of())
-                    staged = (self.spark.read.parquet(folder)
-                              .where((F.col("attempt") == attempt) & F.col("batch").isin(batches))
-                              .drop("batch", "attempt", STAGING_EVENTS.identity))
-                    songs = self.staged_songs().drop(STAGING_SONGS.identity)
-                    self._merge(SONGPLAYS, star.songplay_candidates(staged, songs), time_bounded=True)
-                    self._merge(USERS, star.user_candidates(staged))
-                    self._merge(TIME, star.time_candidates(staged), time_bounded=True)
-        finally:
-            files.unpersist()
+        # No cache of the raw bodies: the ledger reads only the path column,
+        # and the parse reads the bodies once.
+        if not files.isEmpty():
+            (files.select("file_path", "batch").withColumn("attempt", F.lit(attempt))
+             .write.mode("append").partitionBy("batch", "attempt")
+             .parquet(f"{self.root}/ledger"))
+            current = {b: attempt for b in batches}
+            if catalogue:
+                self._stage(files, mapping, STAGING_SONGS, f"{self.root}/staging_songs", attempt,
+                            F.lit(CATALOGUE_BATCH))
+                songs = self._visible(f"{self.root}/staging_songs", current)
+                songs = songs.drop(STAGING_SONGS.identity)
+                self._merge(SONGS, star.song_candidates(songs))
+                self._merge(ARTISTS, star.artist_candidates(songs))
+            else:
+                folder = f"{self.root}/staging_events"
+                self._stage(files, mapping, STAGING_EVENTS, folder, attempt, batch_of())
+                staged = (self.spark.read.parquet(folder)
+                          .where((F.col("attempt") == attempt) & F.col("batch").isin(batches))
+                          .drop("batch", "attempt", STAGING_EVENTS.identity))
+                songs = self.staged_songs().drop(STAGING_SONGS.identity)
+                self._merge(SONGPLAYS, star.songplay_candidates(staged, songs), time_bounded=True)
+                self._merge(USERS, star.user_candidates(staged))
+                self._merge(TIME, star.time_candidates(staged), time_bounded=True)
         for batch in batches:
-            write_small_text(self.spark, self._commit_path(batch), json.dumps({"attempt": attempt}))
+            write_small_text(self.spark, self._commit_path(batch, attempt),
+                             json.dumps({"files": "ledger", "attempt": attempt}))
 
     # ---- whole load ----------------------------------------------------------
     def run(self, log_files: DataFrame, jsonpaths: DataFrame, song_files: DataFrame,
