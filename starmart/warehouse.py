@@ -108,7 +108,8 @@ class Warehouse:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.length_unit = length_unit
         self._empty: set[str] = set()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        # The database lives under the shared root too, not the default warehouse folder.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
 
     # ---- names and locations -------------------------------------------------
     def qualified(self, spec: TableSpec | str) -> str:
