@@ -61,3 +61,35 @@ def test_time_dimension_matches_python(spark, rows):
     want = {(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=ts // 1000)).isoformat(sep=" ")
             for _, ts, _ in rows}
     assert got == want
+
+
+def test_hot_song_join_is_split_when_the_catalogue_is_too_big_to_broadcast(spark, sf01):
+    from pyspark.sql import functions as F
+    events, songs = star.landed_inputs(spark, sf01)
+    plays = events.where("page = 'NextSong'")
+    hot = plays.where("artist is not null").orderBy("ts").select("artist", "song").first()
+    # One song takes about a third of all plays: the rows are copies of real plays.
+    hot_rows = (plays.orderBy("ts").limit(12000)
+                .withColumn("artist", F.lit(hot.artist)).withColumn("song", F.lit(hot.song)))
+    skewed = plays.unionByName(hot_rows)
+    expected = _rows(star.songplay_candidates(skewed, songs))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = star.songplay_candidates(skewed, songs)
+        got = _rows(df)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == expected
+    assert "SortMergeJoin(skew=true)" in plan
