@@ -226,3 +226,19 @@ def test_jsonpaths_document_becomes_a_path_list(spark, tmp_path):
     doc.write_text(json.dumps({"jsonpaths": [f"$['{k}']" for k in LOG_KEYS]}, indent=2))
     paths = read_jsonpaths_file(spark, str(doc))
     assert read_path_list(paths) == [f"$['{k}']" for k in LOG_KEYS]
+
+
+def test_resumed_star_load_finishes_without_duplicates(spark, sf01):
+    from starmart.plans import star
+    from starmart.session import fresh_folder
+    events, songs = star.landed_inputs(spark, sf01)
+    whole = Warehouse(spark, fresh_folder(spark, "test_whole_star"))
+    jobs.load_star_into(whole, events, songs)
+    want = {name: whole.count(jobs._spec(name)) for name in jobs.STAR_ORDER}
+    root = fresh_folder(spark, "test_resume")
+    stopped = Warehouse(spark, root)
+    jobs.load_star_into(stopped, events, songs, tables=("songplays", "artists"), run_id="r1")
+    for _ in range(2):
+        got = {r.table_name: r.row_count
+               for r in jobs.resume_star_load(spark, sf01, root=root, run_id="r1").collect()}
+        assert got == want
