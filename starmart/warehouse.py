@@ -219,13 +219,18 @@ class Warehouse:
         return self.table(spec).count()
 
     # ---- writes --------------------------------------------------------------
-    def _conform(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        """Assignment cast: columns by position into the table's data columns and types."""
+    def _conform(self, df: DataFrame, spec: TableSpec, side: tuple[str, ...] = ()) -> DataFrame:
+        """Assignment cast: columns by position into the table's data columns and types.
+
+        Columns named in ``side`` are not data; they are kept as ``_side_<name>``.
+        """
         data_cols = spec.data_columns
-        if len(df.columns) != len(data_cols):
-            raise ValueError(f"{spec.name} takes {len(data_cols)} columns, got {len(df.columns)}")
+        sources = [c for c in df.columns if c not in side]
+        if len(sources) != len(data_cols):
+            raise ValueError(f"{spec.name} takes {len(data_cols)} columns, got {len(sources)}")
         return df.select(*[F.col(f"`{src}`").cast(spec.column(dst).dtype).alias(dst)
-                           for src, dst in zip(df.columns, data_cols)])
+                           for src, dst in zip(sources, data_cols)],
+                         *[F.col(f"`{c}`").alias(f"_side_{c}") for c in side])
 
     def _laid_out(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         if spec.dist_key:
@@ -241,15 +246,8 @@ class Warehouse:
     def _write_checked(self, spec: TableSpec, df: DataFrame, overwrite: bool,
                        reasons: str | None = None, detail: str | None = None) -> WriteResult:
         self.create(spec)
-        side = [c for c in (reasons, detail) if c]
-        data_df = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in side])
-        conformed = self._conform(data_df, spec)
-        if side:
-            # Keep the side columns next to the conformed data (same rows, same order).
-            conformed = df.select(*[F.col(f"`{src}`").cast(spec.column(dst).dtype).alias(dst)
-                                    for src, dst in zip(data_df.columns, spec.data_columns)],
-                                  *[F.col(f"`{c}`").alias(f"_side_{c}") for c in side])
-        checked = with_reasons(conformed, spec, self.length_unit)
+        side = tuple(c for c in (reasons, detail) if c)
+        checked = with_reasons(self._conform(df, spec, side), spec, self.length_unit)
         if reasons:
             checked = checked.withColumn(REASONS, F.array_distinct(F.concat(
                 F.coalesce(F.col(f"_side_{reasons}"), F.array().cast("array<string>")),
