@@ -93,3 +93,18 @@ def test_hot_song_join_is_split_when_the_catalogue_is_too_big_to_broadcast(spark
                 spark.conf.set(k, v)
     assert got == expected
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from starmart.plans import star as star_plans
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "Pacific/Honolulu"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            events, _ = star_plans.landed_inputs(spark, sf001)
+            results.append((_rows(star_plans.time_candidates(events)),
+                            _rows(listening.daily_plays_and_listeners(spark, sf001))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert results[0] == results[1] == results[2]
