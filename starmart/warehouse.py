@@ -234,7 +234,10 @@ class Warehouse:
 
     def _laid_out(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         if spec.dist_key:
-            return df  # bucketing and per-bucket sort are done by the table write
+            # Hash partitioning on the key into the bucket count puts exactly one
+            # bucket in each task, so a write adds one file per bucket instead of
+            # one per bucket per task; the table write sorts each bucket.
+            return df.repartition(self.buckets, spec.dist_key)
         if spec.sort_key:
             # Range partitioning on the sort key plus a tie-breaker spreads a
             # dominant value (e.g. unknown year 0) over many files.
