@@ -237,6 +237,12 @@ class Warehouse:
             # Hash partitioning on the key into the bucket count puts exactly one
             # bucket in each task, so a write adds one file per bucket instead of
             # one per bucket per task; the table write sorts each bucket.
+            # With as many shuffle partitions as buckets, a column-only
+            # repartition splits the same way and AQE may merge small
+            # partitions into fewer tasks (whole buckets each).
+            shuffle_parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            if shuffle_parts == self.buckets:
+                return df.repartition(spec.dist_key)
             return df.repartition(self.buckets, spec.dist_key)
         if spec.sort_key:
             # Range partitioning on the sort key plus a tie-breaker spreads a
