@@ -1,14 +1,9 @@
 """Byte-level BPE: texts to token ids and back.
 
 Texts are cut into pieces by the vocabulary's split pattern, and every piece is
-merged on its own.  Tasks list the distinct words of each batch of documents, and a
-fold over higher-order functions merges only those: the pair of neighbours with
-the lowest rank becomes one part, until no pair is in the rank map, which every
-batch carries as constant arrays.  Documents then look their words up by number.  Nothing
-is shuffled.  Decoding puts the tokens' bytes together.
-
-The fold copies its parts at every merge, so the rare pieces of more than
-``LONG_PIECE`` bytes are merged in the task with a heap instead, with equal results.
+merged on its own: the neighbouring parts with the lowest rank become one, until no
+pair has a rank.  A task merges each distinct word it meets once and looks repeats
+up.  Nothing is shuffled.  Decoding puts the bytes of the tokens together.
 
 A NULL or empty text has no tokens.  Strings that look like special tokens are
 ordinary text.
@@ -19,19 +14,22 @@ from __future__ import annotations
 import heapq
 from base64 import b64decode
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 #: How the byte-level vocabularies split a text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_PIECE = 400
-#: Documents are encoded in groups of about so many characters.
-GROUP_CHARS = 12_000_000
-_NONE = (1 << 31) - 1
+#: No piece reaches past white space, but for one space before it.
+_WORDS = r" ?[^\s]+|\s+(?![^\s])|\s"
+_SHORT = 64
+_KNOWN_WORDS = 400_000
+_NONE = 1 << 31
 
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -40,8 +38,28 @@ def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in lines}
 
 
-def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece, for pieces too long to fold."""
+def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one piece."""
+    if piece in ranks:
+        return [ranks[piece]]
+    if len(piece) > _SHORT:
+        return _merge_long(piece, ranks)
+    rank = ranks.get
+    parts = [piece[i:i + 1] for i in range(len(piece))]
+    pairs = [rank(a + b, _NONE) for a, b in zip(parts, parts[1:])]
+    while pairs and (low := min(pairs)) < _NONE:
+        i = pairs.index(low)
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        del pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank(parts[i] + parts[i + 1], _NONE)
+        if i:
+            pairs[i - 1] = rank(parts[i - 1] + parts[i], _NONE)
+    return [ranks[p] for p in parts]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same with a heap of pairs, so that time stays near linear in the length."""
     n = len(piece)
     end, before, after = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
     alive, line = [True] * n, []
@@ -65,147 +83,40 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[i:end[i]]] for i in range(n) if alive[i]]
 
 
-def rank_table(ranks: dict[bytes, int]) -> dict[str, pa.Array]:
-    """The rank map as two arrays, ``token`` (bytes in hex) and ``rank``.
-
-    Array access takes constant time, where Spark's maps are searched from the front.
-    Each token sits in one of the two slots its hash names.
-    """
-    slots = 1 << max(4, (2 * len(ranks)).bit_length())
-    held: list[str | None] = [None] * slots
-    rank_of = {token.hex().upper(): rank for token, rank in ranks.items()}
-    for token in rank_of:
-        at = _slots(token, slots)[0]
-        while token is not None:  # whoever sat there moves to its other slot
-            token, held[at] = held[at], token
-            if token is not None:
-                one, two = _slots(token, slots)
-                at = two if at == one else one
-    return {"token": pa.array(held, pa.string()), "rank": pa.array([rank_of.get(t) for t in held], pa.int32())}
-
-
-def _slots(token: str, slots: int) -> tuple[int, int]:
-    code = xxhash.xxh64_intdigest(token, 42)
-    return code & (slots - 1), (code >> 32) & (slots - 1)
-
-
-class RankMap:
-    """Looks tokens up in the columns ``token`` and ``rank`` of a row."""
-
-    def __getitem__(self, token: Column) -> Column:
-        """The rank of a token, NULL if it has none."""
-        top = (F.size("token") - 1).cast("long")
-
-        def seek(code: Column) -> Column:
-            one = code.bitwiseAND(top).cast("int")
-            two = F.shiftrightunsigned(code, 32).bitwiseAND(top).cast("int")
-            return (F.when(F.get("token", one) == token, F.get("rank", one))
-                    .when(F.get("token", two) == token, F.get("rank", two)))
-
-        return _let(F.xxhash64(token), seek)
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def merge_piece(piece: Column) -> Column:
-    """Token ids of one piece, given as hex text, by the rank map in the same row."""
-    table = RankMap()
-
-    def rank(token: Column) -> Column:
-        return F.coalesce(table[token], F.lit(_NONE))
-
-    def start(parts: Column) -> Column:
-        pairs = F.zip_with(F.slice(parts, F.lit(1), F.size(parts) - 1), F.slice(parts, F.lit(2), F.size(parts)),
-                           lambda a, b: rank(F.concat(a, b)))
-        return F.struct(parts.alias("parts"), pairs.alias("ranks"))
-
-    def merge(state: Column, at: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
-
-        def join(new: Column) -> Column:
-            left = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), new)))).otherwise(F.array().cast("array<int>"))
-            right = F.when(at < F.size(ranks), F.array(rank(F.concat(new, F.get(parts, at + 1))))).otherwise(
-                F.array().cast("array<int>"))
-            return F.struct(
-                F.concat(F.slice(parts, F.lit(1), at - 1), F.array(new), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                F.concat(F.slice(ranks, F.lit(1), F.greatest(at - 2, F.lit(0))), left, right,
-                         F.slice(ranks, at + 2, F.size(parts))).alias("ranks"))
-
-        return _let(F.concat(F.get(parts, at - 1), F.get(parts, at)), join)
+class WordIds(dict):
+    """Token ids by word; remembers a bounded number of words."""
 
-    def step(state: Column, _: Column) -> Column:
-        return _let(F.array_min(state["ranks"]), lambda low: F.when(
-            low < _NONE, _let(F.array_position(state["ranks"], low).cast("int"), lambda at: merge(state, at))).otherwise(state))
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        super().__init__()
+        self.ranks, self.pieces = ranks, regex.compile(pattern).findall
 
-    size = (F.length(piece) / 2).cast("int")
-    letters = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.substring(piece, i * 2 + 1, F.lit(2)))
-    merged = F.aggregate(F.sequence(F.lit(2), size), _let(letters, start), step)["parts"]
-    whole = table[piece]
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(merged, lambda p: table[p]))
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = tuple(i for p in self.pieces(word) for i in merge(p.encode("utf-8", "replace"), self.ranks))
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "token_ids",
            pattern: str = PATTERN) -> DataFrame:
     """The same rows with ``ids_col``, the token ids of the whole text."""
-    split = regex.compile(pattern)
-    # a piece never reaches past white space, but for one space before it
-    words = regex.compile(r" ?[^\s]+|\s+(?![^\s])|\s")
-    order = docs.columns
+    kept = [c for c in docs.columns if c != ids_col]
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = rank_table(ranks)
+        known, words = WordIds(shared.value, pattern), regex.compile(_WORDS).findall
         for batch in batches:
-            at = 0
-            texts = batch[text_col]
-            while at < batch.num_rows:
-                stop, size = at, 0
-                while stop < batch.num_rows and size < GROUP_CHARS:
-                    size += len(texts[stop].as_py() or "")
-                    stop += 1
-                yield _numbered(batch.slice(at, stop - at), texts.slice(at, stop - at), words, split, ranks,
-                                table)
-                at = stop
-
-    fields = docs.schema.simpleString()
-    kinds = (f"rows array<{fields}>, numbers array<array<int>>, pieces array<struct<hex:string,ids:array<int>>>, "
-             "spelled array<array<int>>, token array<string>, rank array<int>")
-    merged = F.transform("pieces", lambda p: F.when(p["ids"].isNotNull(), p["ids"]).otherwise(merge_piece(p["hex"])))
-
-    def joined(parts: Column | str, numbers: Column) -> Column:
-        return F.flatten(F.transform(numbers, lambda i: F.get(parts, i)))
-
-    # each step is bound once, so that no document computes it again
-    words_ids = _let(merged, lambda m: F.transform("spelled", lambda w: joined(m, w)))
-    ids = _let(words_ids, lambda w: F.transform("numbers", lambda n: joined(w, n)))
-    rows = docs.mapInArrow(run, kinds).select(F.explode(F.arrays_zip("rows", ids.alias("ids"))).alias("d"))
-    return rows.select(*[F.col("d.rows")[c].alias(c) for c in order], F.col("d.ids").alias(ids_col))
-
-
-def _numbered(batch, texts, words, split, ranks, table) -> pa.RecordBatch:
-    """One row for a group of documents: its rows, their words by number, and the distinct words."""
-    number: dict[str, int] = {}
-    lists = []
-    for text in texts:
-        lists.append([number.setdefault(w, len(number)) for w in words.findall(text.as_py() or "")])
-    known: dict[str, int] = {}
-    spelled = [[known.setdefault(p, len(known)) for p in split.findall(w)] for w in number]
-    pieces = []
-    for piece in known:
-        data = piece.encode("utf-8", "replace")
-        pieces.append({"hex": data.hex().upper(), "ids": merge_long(data, ranks) if len(data) > LONG_PIECE else None})
-    rows = pa.StructArray.from_arrays(batch.columns, batch.schema.names)
-
-    def one(values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-    return pa.RecordBatch.from_arrays([
-        one(rows), one(pa.array(lists, pa.list_(pa.int32()))),
-        one(pa.array(pieces, pa.struct([("hex", pa.string()), ("ids", pa.list_(pa.int32()))]))),
-        one(pa.array(spelled, pa.list_(pa.int32()))), *map(one, table.values())],
-        ["rows", "numbers", "pieces", "spelled", *table])
+            ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words(t.as_py() or ""))), np.int32)
+                   for t in batch[text_col]]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                [*kept, ids_col])
+
+    source = docs.select(*[F.col(f"`{c}`") for c in kept])
+    return source.mapInArrow(run, StructType([*source.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
 
 
 def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:

@@ -51,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
              / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))))
     levels = sources.withColumn("level", level)
     reached = F.when(F.col("level") * F.col("weight") <= F.col("most") * (1 + 1e-12), F.col("level"))
-    return levels.withColumn("level", F.min(reached).over(everything)).select(
+    return levels.withColumn("level", F.max(reached).over(everything)).select(
         "source", "source_size",
         F.least("most", F.col("level") * F.col("weight")).alias("target"),
         F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_TOKENS)).alias("shards"))

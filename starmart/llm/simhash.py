@@ -78,8 +78,9 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def _counts(bits: Column) -> Column:
     """Bits set in each two-bit segment, packed into the same place."""
-    low = 0x5555555555555555
-    return bits.bitwiseAND(F.lit(low)) + F.shiftrightunsigned(bits, 1).bitwiseAND(F.lit(low))
+    odd = F.lit(0x5555555555555555)
+    one, two = bits.bitwiseAND(odd), F.shiftrightunsigned(bits, 1).bitwiseAND(odd)
+    return one.bitwiseXOR(two).bitwiseOR(F.shiftleft(one.bitwiseAND(two), 1))
 
 
 def _cells(prints: DataFrame, distance: int) -> DataFrame:
