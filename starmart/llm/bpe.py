@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: No piece reaches past white space, but for one space before it.
 _WORDS = r" ?[^\s]+|\s+(?![^\s])|\s"
 _SHORT = 64
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 600_000
 _NONE = 1 << 31
 
 

@@ -32,7 +32,7 @@ ORDER = 6
 #: The end of a text, as a word that no UTF-8 text can hold.
 END = b"\xff"
 CHUNK_BYTES = 24_000_000
-CHUNK_WORDS = 600_000
+CHUNK_WORDS = 200_000
 _LOG10 = np.log(10)
 
 
@@ -146,14 +146,19 @@ def _score_words(words: DataFrame) -> DataFrame:
 
     def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, list[np.ndarray]] = {}
+        pending: dict[int, int] = {}
         for b in batches:
             words_, of = np.array(b["word"].to_pylist(), object), b["chunk"].to_numpy()
-            for c in np.unique(of):
+            for c in np.unique(of).tolist():
                 spelled = Spelling(words_[of == c].tolist())
-                new = np.unique(np.concatenate([spelled.keys(n)[1] for n in range(1, ORDER + 2)]))
-                seen[c] = [np.unique(np.concatenate([*seen.get(c, []), new]))]
+                new = [np.unique(spelled.keys(n)[1]) for n in range(1, ORDER + 2)]
+                seen.setdefault(c, []).extend(new)
+                pending[c] = pending.get(c, 0) + sum(map(len, new))
+                if pending[c] > 8_000_000:
+                    seen[c], pending[c] = [np.unique(np.concatenate(seen[c]))], 0
         for c, keys in seen.items():
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[0]), c)), pa.array(keys[0])], ["chunk", "key"])
+            found = np.unique(np.concatenate(keys))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), c)), pa.array(found)], ["chunk", "key"])
 
     needed = placed.mapInArrow(touched, "chunk bigint, key bigint").join(trie, "key")
 
