@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starmart.llm.rows import remainder
 from starmart.session import fresh_folder
 
-ORDER = 6
+ORDER = 5
 #: The end of a text, as a word that no UTF-8 text can hold.
 END = b"\xff"
 CHUNK_BYTES = 24_000_000

@@ -89,13 +89,14 @@ def learn_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
 
     sums = rows.mapInArrow(run, "bucket int, raw bigint, target bigint").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    counts = np.ones((2, BUCKETS))
-    counts[0, sums["bucket"]] += sums["raw"]
-    counts[1, sums["bucket"]] += sums["target"]
-    if not sums["target"].sum():
-        return np.zeros(BUCKETS)
-    raw, target = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(target / raw)
+    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    raw[sums["bucket"]], target[sums["bucket"]] = sums["raw"], sums["target"]
+    ratios, used = np.zeros(BUCKETS), raw > 0
+    if target.any():
+        # the corpus is the target's prior, with the weight of one n-gram per bucket
+        share = raw[used] / raw.sum()
+        ratios[used] = np.log((target[used] + used.sum() * share) / (target.sum() + used.sum()) / share)
+    return ratios
 
 
 def judge(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", text_col: str = "text",

@@ -1,7 +1,7 @@
 """Main text of web pages, by the contiguous region that scores best.
 
-A page is read as a row of words and tags.  A word scores 1.  A tag costs as many words as
-it is more frequent outside articles than inside, which is counted over all pages
+A page is read as a row of words and tags.  A word scores 1.  A tag costs more the
+more frequent it is outside articles than inside, which is counted over all pages
 that mark their own article.  One scan finds the stretch with the highest sum.  Menus,
 forms, adverts, comments and the like never count, also within the stretch.
 
@@ -43,6 +43,8 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", re.S)
 #: Costs of tags when no page marks its article.
 PRIOR = 50.0
+#: Cost of a tag that is as frequent in articles as elsewhere.
+LEAST = 0.1
 _OTHER = "other"
 _KNOWN = INLINE | RAW | VOID | ASIDE | ARTICLE | frozenset(
     "html body div section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th figure "
@@ -129,8 +131,8 @@ def learn_costs(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
         run, "tag string, inside boolean, n bigint").groupBy("tag", "inside").agg(F.sum("n").alias("n")).collect()
     counts = {(r.tag, r.inside): r.n for r in sums}
     if not counts:
-        return {x + t: 0.5 for t in _KNOWN - ASIDE - {"div", "section", "body", "html"} for x in ("", "/")}
-    return {t: (counts.get((t, False), 0) + 0.1) / (counts.get((t, True), 0) + 0.1) for t, _ in counts}
+        return {x + t: LEAST for t in _KNOWN - ASIDE - {"div", "section", "body", "html"} for x in ("", "/")}
+    return {t: max(LEAST, (counts.get((t, False), 0) + 0.1) / (counts.get((t, True), 0) + 0.1) - 1) for t, _ in counts}
 
 
 def extract(pages: DataFrame, costs: dict[str, float], html_col: str = "html", text_col: str = "text") -> DataFrame:
