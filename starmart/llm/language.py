@@ -15,6 +15,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,38 +26,43 @@ from starmart.llm.rows import remainder
 PROFILE = 400
 LONGEST = 3
 UNKNOWN = "und"
-_CACHED_WORDS = 100_000
+_CACHED_WORDS = 300_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
-class WordGrams(dict):
-    """n-grams of a word; remembers a bounded number of words."""
+def grams_of(word: str) -> list[str]:
+    grams = []
+    for part in _NOT_LETTERS.split(word.lower()):
+        if part.isalpha() or any(map(str.isalpha, part)):
+            padded = f"_{part}_"
+            grams += part
+            grams += [padded[i:i + n] for n in range(2, LONGEST + 1) for i in range(len(padded) - n + 1)]
+    return grams
 
-    def __missing__(self, word: str) -> list[str]:
-        grams = []
-        for part in _NOT_LETTERS.split(word.lower()):
-            if part.isalpha() or any(map(str.isalpha, part)):
-                padded = f"_{part}_"
-                grams += part
-                grams += [padded[i:i + n] for n in range(2, LONGEST + 1) for i in range(len(padded) - n + 1)]
+
+class KnownGrams(dict):
+    """Numbers of a word's n-grams that are in a profile; remembers a bounded number of words."""
+
+    def __init__(self, place: dict[str, int]):
+        super().__init__()
+        self.place = place
+
+    def __missing__(self, word: str) -> np.ndarray:
+        found = np.array([self.place[g] for g in grams_of(word) if g in self.place], np.int32)
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        self[word] = grams
-        return grams
+        self[word] = found
+        return found
 
 
-def gram_counts(words: Counter, known: WordGrams) -> dict[str, int]:
+def gram_counts(words: Counter) -> dict[str, int]:
     counts: dict[str, int] = defaultdict(int)
     for word, n in words.items():
-        for gram in known[word]:
+        for gram in grams_of(word):
             counts[gram] += n
     return counts
 
 
-def ranked(counts: dict[str, int], size: int) -> list[str]:
-    return [g for g, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:size]]
-
-
 def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                    size: int = PROFILE) -> dict[str, dict[str, int]]:
     """Ranks of the ``size`` most frequent n-grams of each language, over all rows given.
@@ -68,12 +74,11 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordGrams()
         for batch in batches:
             words: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 words[lang].update(text.as_py().split())
-            found = [(lang, g, n) for lang, w in words.items() for g, n in gram_counts(w, known).items()]
+            found = [(lang, g, n) for lang, w in words.items() for g, n in gram_counts(w).items()]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], t) for i, t in enumerate(
                 (pa.string(), pa.string(), pa.int64()))], ["lang", "gram", "n"])
 
@@ -89,30 +94,27 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
 def identify(docs: DataFrame, profiles: dict[str, dict[str, int]], id_col: str = "doc_id",
              text_col: str = "text", size: int = PROFILE) -> DataFrame:
     """Per row its id, ``lang_pred`` and ``score``: 1 for a perfect match of ranks, 0 for none."""
-    # gram -> its rank in every profile, the profile's length where it is missing
     names = list(profiles)
-    ranks = {g: [profiles[x].get(g, size) for x in names] for g in {g for p in profiles.values() for g in p}}
+    # grams in text order, so that equal counts rank the same everywhere
+    place = {g: i for i, g in enumerate(sorted({g for p in profiles.values() for g in p}))}
+    ranks = np.array([[p.get(g, -1) for g in place] for p in profiles.values()]).reshape(len(names), len(place))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def predict(text: str | None, known: WordGrams) -> tuple[str, float]:
-        own = ranked(gram_counts(Counter((text or "").split()), known), size)
-        if not own or not names:
-            return UNKNOWN, 0.0
-        cost = [0] * len(names)
-        for i, gram in enumerate(own):
-            if there := ranks.get(gram):
-                for k, r in enumerate(there):
-                    cost[k] += size if r == size else abs(i - r)
-            else:
-                for k in range(len(names)):
-                    cost[k] += size
-        best = min(range(len(names)), key=cost.__getitem__)
+    def predict(text: str, known: KnownGrams) -> tuple[str, float]:
+        words = text.split()
+        counts = np.bincount(np.concatenate([known[w] for w in words]), minlength=len(place)) if words and names else None
+        if counts is None or not counts.any():
+            return (names[0] if names and any(map(str.isalpha, text)) else UNKNOWN), 0.0
+        own = np.argsort(-counts, kind="stable")[:min(size, np.count_nonzero(counts))]
+        there = ranks[:, own]
+        cost = np.where(there < 0, size, np.abs(there - np.arange(len(own)))).sum(axis=1)
+        best = int(cost.argmin())
         return names[best], 1 - cost[best] / (size * len(own))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordGrams()
+        known = KnownGrams(place)
         for batch in batches:
-            found = [predict(t.as_py(), known) for t in batch["text"]]
+            found = [predict(t.as_py() or "", known) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 ["id", "lang_pred", "score"])
