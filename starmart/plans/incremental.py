@@ -8,7 +8,8 @@ date order, after the catalogue.  For each batch:
 3. each star table receives only the candidate rows it does not already
    hold (an anti-join over the whole row, NULLs equal), so the tables keep
    their distinct-row grain;
-4. a commit record names the batch's attempt.
+4. a commit record names the batch's attempt; a batch whose files arrive in several
+   runs has several.
 
 A run takes all pending batches (or the first ``max_batches``) through
 these steps in one pass; each batch still gets its own commit record.
@@ -31,16 +32,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.identity import next_identity
 from starmart.plans import star
 from starmart.session import fresh_folder
 from starmart.sources.json_load import (Mapping, parse_outcome, persisted, problems_of,
                                         read_path_list)
 from starmart.sources.tables import read_table
 from starmart.spec import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from starmart.warehouse import Warehouse, list_names, write_small_text
+from starmart.warehouse import Warehouse, list_names, path_exists, write_small_text
 
 CATALOGUE_BATCH = "0000-00-00-catalogue"
-_ID_SHIFT = 40
 
 
 def batch_of(path_col: str = "file_path") -> F.Column:
@@ -63,25 +64,22 @@ class IncrementalLoad:
     def _commit_path(self, batch: str, attempt: str) -> str:
         return f"{self.root}/_commits/{batch}@{attempt}"
 
-    def committed(self) -> dict[str, str]:
-        """Committed attempt per batch, from one listing of the commit records."""
-        out = {}
-        for name in list_names(self.spark, f"{self.root}/_commits"):
-            batch, sep, attempt = name.rpartition("@")
-            if sep and not name.startswith("."):
-                out[batch] = attempt
-        return out
+    def committed(self) -> set[str]:
+        """Committed attempts as ``batch/attempt``, from one listing of the commit records.
 
-    def _visible(self, path: str, extra: dict[str, str] | None = None) -> DataFrame | None:
+        A batch has several when files of its day arrived later.
+        """
+        names = list_names(self.spark, f"{self.root}/_commits")
+        return {n.replace("@", "/") for n in names if "@" in n and not n.startswith(".") and not n.endswith(".tmp")}
+
+    def _visible(self, path: str, extra: set[str] = frozenset()) -> DataFrame | None:
         """Rows of ``path`` (partitioned by batch and attempt) from committed attempts only.
 
-        ``extra`` adds attempts of the batches being processed right now.
+        ``extra`` adds attempts being processed right now.
         """
-        commits = dict(self.committed())
-        commits.update(extra or {})
-        if not commits:
+        keys = sorted(self.committed() | extra)
+        if not keys or not path_exists(self.spark, path):
             return None
-        keys = [f"{b}/{a}" for b, a in commits.items()]
         df = self.spark.read.parquet(path)
         # Only partition columns are tested, so the filter prunes folders.
         return df.where(F.concat_ws("/", "batch", "attempt").isin(keys)).drop("batch", "attempt")
@@ -103,12 +101,9 @@ class IncrementalLoad:
         try:
             (problems_of(outcome).withColumn("batch", batch)
              .write.mode("append").parquet(f"{self.root}/quarantine/{spec.name}"))
-            # Ids: days since the epoch of the batch date above the row id bits.
-            day = F.try_to_timestamp(F.col("batch").substr(1, 10), F.lit("yyyy-MM-dd")).cast("date")
-            number = F.coalesce(F.datediff(day, F.lit("1970-01-01").cast("date")),
-                                F.lit(0)).cast("long")
             rows = outcome.where(F.size("problems") == 0)
-            ident = (number * F.lit(1 << _ID_SHIFT) + F.monotonically_increasing_id())
+            start = next_identity(self._visible(folder), spec.identity)
+            ident = F.monotonically_increasing_id() + F.lit(start)
             (rows.select(ident.alias(spec.identity), *spec.data_columns, "batch")
              .withColumn("attempt", F.lit(attempt))
              .write.mode("append").partitionBy("batch", "attempt").parquet(folder))
@@ -125,6 +120,8 @@ class IncrementalLoad:
             lo, hi = candidates.agg(F.min("start_time"), F.max("start_time")).first()
             if lo is None:
                 return
+            # as text, since a plain datetime would be moved by the session's time zone
+            lo, hi = (F.lit(str(t)).cast("timestamp_ntz") for t in (lo, hi))
             existing = existing.where(F.col("start_time").between(lo, hi))
         cond = None
         for c in cols:
@@ -146,7 +143,7 @@ class IncrementalLoad:
             (files.select("file_path", "batch").withColumn("attempt", F.lit(attempt))
              .write.mode("append").partitionBy("batch", "attempt")
              .parquet(f"{self.root}/ledger"))
-            current = {b: attempt for b in batches}
+            current = {f"{b}/{attempt}" for b in batches}
             if catalogue:
                 self._stage(files, mapping, STAGING_SONGS, f"{self.root}/staging_songs", attempt,
                             F.lit(CATALOGUE_BATCH))
@@ -154,6 +151,10 @@ class IncrementalLoad:
                 songs = songs.drop(STAGING_SONGS.identity)
                 self._merge(SONGS, star.song_candidates(songs))
                 self._merge(ARTISTS, star.artist_candidates(songs))
+                staged = self.staged_events()
+                if staged is not None:  # earlier plays may match songs that came later
+                    staged = staged.drop(STAGING_EVENTS.identity)
+                    self._merge(SONGPLAYS, star.songplay_candidates(staged, songs), time_bounded=True)
             else:
                 folder = f"{self.root}/staging_events"
                 self._stage(files, mapping, STAGING_EVENTS, folder, attempt, batch_of())
@@ -177,14 +178,17 @@ class IncrementalLoad:
         merged in one pass; each still gets its own commit record.
         """
         mapping = Mapping.by_paths(STAGING_EVENTS, read_path_list(jsonpaths))
-        done = self.committed()
-        if CATALOGUE_BATCH not in done:
+        loaded = self.loaded_paths()
+
+        def new(files: DataFrame) -> DataFrame:
+            return files if loaded is None else files.join(loaded.select("file_path"), "file_path", "left_anti")
+
+        if not new(song_files).isEmpty():
             self.run_batches([CATALOGUE_BATCH], song_files.withColumn("batch", F.lit(CATALOGUE_BATCH)),
                              Mapping.by_names(STAGING_SONGS), True)
         # The batch list is one short date string per arrival day.
-        batches = [r[0] for r in log_files.select(batch_of().alias("b")).distinct()
+        pending = [r[0] for r in new(log_files).select(batch_of().alias("b")).distinct()
                    .orderBy("b").collect()]
-        pending = [b for b in batches if b not in done]
         if max_batches is not None:
             pending = pending[:max_batches]
         if pending:

@@ -5,7 +5,7 @@ another, or as objects run together (``}{``), never inside an array.  Spark's
 JSON reader returns only the first object of such a file, so bodies are split
 with a regular expression over objects: a brace, then any run of
 non-brace, non-quote characters or complete string literals, then the closing
-brace, with nested objects allowed to a fixed depth.  Braces and escaped
+brace, with objects nested up to 120 levels deep inside.  Braces and escaped
 quotes inside strings therefore never split.  The
 quantifiers are possessive, so matching is linear and never backtracks.
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def object_pattern(depth: int = 3) -> str:
+def object_pattern(depth: int = 120) -> str:
     """A JSON object whose members nest objects at most ``depth`` levels deep.
 
     Java regular expressions cannot recurse, so the pattern is unrolled: each

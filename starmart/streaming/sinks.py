@@ -58,7 +58,7 @@ def batch_versioned_writer(out: str, prepare: Callable[[DataFrame, int], DataFra
         batch = batch.persist()
         try:
             rows = prepare(batch, batch_id) if prepare else batch
-            rows.write.mode("append").parquet(target)
+            rows.write.mode("overwrite").parquet(target)
         finally:
             batch.unpersist()
     return write

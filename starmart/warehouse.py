@@ -48,13 +48,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small metadata file in one put (a rename-free overwrite)."""
+    """Write a small metadata file; readers see the old text or the new, never part of one."""
     fs, p = _jpath(spark, path)
-    out = fs.create(p, True)
+    draft = p.suffix(f".{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), conf).rename(
+        fs.makeQualified(draft), fs.makeQualified(p), options)
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:
