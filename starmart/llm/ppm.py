@@ -5,7 +5,10 @@ byte is predicted by the longest context of up to ``ORDER`` bytes that was seen,
 reaching back to the start of its word.  If the byte never followed that context, an escape is
 paid, with the chance that the number of different followers suggests, and the next shorter
 context predicts among the bytes not yet ruled out.  What no context knows is equally
-likely.  A text costs what its words and its end cost.
+likely.
+
+The trie gives every word its chance.  Within a text the chances adapt: words that it has already
+used become likelier, as if the trie's forecast had been seen on ``TRUST`` words before.
 
 The trie is a table that grows with the corpus; no task holds all of it.  Texts are grouped
 into chunks, each chunk fetches the words it holds, and chunks of words fetch the trie nodes
@@ -29,6 +32,8 @@ from starmart.llm.rows import remainder
 from starmart.session import fresh_folder
 
 ORDER = 5
+#: How many words of a text the trie's forecast weighs as much as.
+TRUST = 1000
 #: The end of a text, as a word that no UTF-8 text can hold.
 END = b"\xff"
 CHUNK_BYTES = 24_000_000
@@ -172,6 +177,18 @@ def _score_words(words: DataFrame) -> DataFrame:
         score, "word binary, known bigint, cost double")
 
 
+def adapted(ids: np.ndarray, costs: np.ndarray, trust: float = TRUST) -> float:
+    """log10 probability of a text.  ``ids`` number its words in order; ``costs`` are the words' own."""
+    order = np.argsort(ids, kind="stable")
+    ordered = ids[order]
+    first = np.searchsorted(ordered, ordered)
+    before = np.empty(len(ids))
+    before[order] = np.arange(len(ids)) - first
+    own = costs[ids] + np.log10(trust)
+    chance = np.where(before > 0, np.log10(np.maximum(before, 1) + 10 ** own), own)  # long words underflow
+    return float((chance - np.log10(np.arange(len(ids)) + trust)).sum())
+
+
 def _split(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split() + [END]
 
@@ -219,7 +236,7 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
         for i, text in enumerate(left["text"]):
             words = _split(text.as_py())
             ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-            out[:, i] = len(words), (times[ids] > 0).sum(), base[ids].sum(), costs[ids].sum()
+            out[:, i] = len(words), (times[ids] > 0).sum(), base[ids].sum(), adapted(ids, costs)
         return pa.table({"id": left["id"], "n_tokens": pa.array(out[0].astype(np.int64)), "n_known": pa.array(out[1].astype(np.int64)),
                          "base_score": pa.array(out[2]), "score": pa.array(out[3])})
 
