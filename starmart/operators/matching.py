@@ -5,9 +5,8 @@ record's artist name and title exactly: case, blanks and Unicode form count
 and NULL never matches.  The join is many-to-many: several song ids can share
 an artist and title.
 
-At scale the catalogue side is shrunk to the distinct (artist_name, title,
-song_id, artist_id) it contributes before the join, and Spark decides the
-physical strategy: a broadcast when the planner's size estimate (or AQE's
+The catalogue side is cut to the columns it contributes, repeated records
+included, and Spark decides the physical strategy: a broadcast when the planner's size estimate (or AQE's
 measured shuffle size) is under the broadcast threshold, otherwise a
 sort-merge join whose hot keys (one song can carry a tenth of all plays) AQE
 splits across several tasks.

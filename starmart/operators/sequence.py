@@ -67,11 +67,14 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
 
 def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
                      time_col: str, out_col: str, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Add ``out_col``: the sum of ``value`` over the key's rows up to and including this one."""
+    """Add ``out_col``: the sum of ``value`` over the key's rows up to and including this one.
+
+    Rows that tie in ``order`` get the same sum, that of all of them.
+    """
     if order[0] != time_col:
         raise ValueError("the order must start with the time column")
     b = _bucketed(df, time_col, bucket_ms)
-    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys, _B).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = b.withColumn(out_col, F.sum(value).over(w))
     totals = b.groupBy(*keys, _B).agg(F.sum(value).alias("_tot"))
     before = totals.select(*keys, _B, F.coalesce(F.sum("_tot").over(

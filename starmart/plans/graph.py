@@ -70,6 +70,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} steps")
     probs.unpersist()
     edges.unpersist()
     return rank.select(F.col("node"), "score")

@@ -148,16 +148,14 @@ def churn_prediction(spark: SparkSession, source_dir: str, model_path: str | Non
 
 def upgrade_training_table(events: DataFrame) -> DataFrame:
     """Per user seen on the free level: label (submitted an upgrade afterwards) and
-    features from their free-level rows before the first submitted upgrade."""
+    features from their free-level rows before the first such upgrade."""
     e = events.where(F.col("userId") != "").withColumn("user_id", parse_user_id("userId"))
-    first_free = e.groupBy("user_id").agg(
-        F.min(F.when(F.col("level") == "free", F.col("ts"))).alias("_free_from"),
-        F.min(F.when(F.col("page") == "Submit Upgrade", F.col("ts"))).alias("_first_sub"))
-    free_users = first_free.where(F.col("_free_from").isNotNull())
-    labelled = free_users.select(
-        "user_id", "_first_sub",
-        (F.col("_first_sub").isNotNull() & (F.col("_first_sub") > F.col("_free_from")))
-        .cast("int").alias("label"))
+    free_users = e.where(F.col("level") == "free").groupBy("user_id").agg(F.min("ts").alias("_free_from"))
+    upgrades = (e.where(F.col("page") == "Submit Upgrade").join(free_users, "user_id")
+                .where(F.col("ts") > F.col("_free_from"))
+                .groupBy("user_id").agg(F.min("ts").alias("_first_sub")))
+    labelled = free_users.join(upgrades, "user_id", "left").select(
+        "user_id", "_first_sub", F.col("_first_sub").isNotNull().cast("int").alias("label"))
     before = (e.where(F.col("level") == "free")
               .join(labelled.select("user_id", "_first_sub"), "user_id")
               .where((F.col("_first_sub").isNull() | (F.col("ts") < F.col("_first_sub")))
@@ -192,19 +190,15 @@ def _calendar_features(day_col: str, origin) -> list:
     return [idx.alias("t")] + [(dow == d).cast("double").alias(f"dow{d}") for d in range(1, 7)]
 
 
-def forecast_daily_plays(series: DataFrame, horizon: int = 14) -> DataFrame:
+def forecast_daily_plays(series: DataFrame, horizon: int = 14, skip_last_day: bool = False) -> DataFrame:
     """Linear trend plus day-of-week effects fitted to a daily series, ``horizon`` days ahead.
 
-    A final day with under half the median volume is taken as cut off by
-    the end of the log and left out of the fit.
+    Set ``skip_last_day`` when the log stops within its last day; the fit then
+    leaves that day out.
     """
-    stats = series.agg(F.min("day").alias("first"), F.max("day").alias("last"),
-                       F.percentile_approx("plays", 0.5).alias("median"))
-    last_plays = series.join(stats, series["day"] == stats["last"]).select(
-        "plays", "median")
-    partial = last_plays.select((F.col("plays") < 0.5 * F.col("median")).alias("p")).first()
+    stats = series.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     fit_rows = series
-    if partial and partial["p"]:
+    if skip_last_day:
         fit_rows = series.join(stats.select("last"), series["day"] == F.col("last"), "left_anti")
     origin = F.lit(stats.first()["first"])
     feats = [f"dow{d}" for d in range(1, 7)] + ["t"]

@@ -227,31 +227,29 @@ class Warehouse:
         return self.table(spec).count()
 
     # ---- writes --------------------------------------------------------------
-    def _conform(self, df: DataFrame, spec: TableSpec, side: tuple[str, ...] = ()) -> DataFrame:
-        """Assignment cast: columns by position into the table's data columns and types.
+    def _conform(self, df: DataFrame, spec: TableSpec, side: tuple[str, ...] = (),
+                 columns: list[str] | None = None) -> DataFrame:
+        """Assignment cast: columns by position into ``columns`` (default: all data columns) and their types.
 
-        Columns named in ``side`` are not data; they are kept as ``_side_<name>``.
+        Data columns not named are NULL.  Columns named in ``side`` are not data;
+        they are kept as ``_side_<name>``.
         """
-        data_cols = spec.data_columns
+        targets = list(columns or spec.data_columns)
+        if len(set(targets)) < len(targets) or not set(targets) <= set(spec.data_columns):
+            raise ValueError(f"{spec.name} cannot take the columns {targets}")
         sources = [c for c in df.columns if c not in side]
-        if len(sources) != len(data_cols):
-            raise ValueError(f"{spec.name} takes {len(data_cols)} columns, got {len(sources)}")
-        return df.select(*[F.col(f"`{src}`").cast(spec.column(dst).dtype).alias(dst)
-                           for src, dst in zip(sources, data_cols)],
+        if len(sources) != len(targets):
+            raise ValueError(f"{spec.name} takes {len(targets)} columns, got {len(sources)}")
+        given = {dst: F.col(f"`{src}`") for src, dst in zip(sources, targets)}
+        return df.select(*[given.get(c, F.lit(None)).cast(spec.column(c).dtype).alias(c) for c in spec.data_columns],
                          *[F.col(f"`{c}`").alias(f"_side_{c}") for c in side])
 
     def _laid_out(self, df: DataFrame, spec: TableSpec) -> DataFrame:
         if spec.dist_key:
-            # Hash partitioning on the key into the bucket count puts exactly one
-            # bucket in each task, so a write adds one file per bucket instead of
-            # one per bucket per task; the table write sorts each bucket.
-            # With as many shuffle partitions as buckets, a column-only
-            # repartition splits the same way and AQE may merge small
-            # partitions into fewer tasks (whole buckets each).
-            shuffle_parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            if shuffle_parts == self.buckets:
-                return df.repartition(spec.dist_key)
-            return df.repartition(self.buckets, spec.dist_key)
+            # Rows of a key meet, so a write adds few files per bucket.  Adaptive
+            # execution merges small partitions and splits that of a hot key over
+            # several tasks, which then each add a file to its bucket.
+            return df.hint("rebalance", spec.dist_key)
         if spec.sort_key:
             # Range partitioning on the sort key plus a tie-breaker spreads a
             # dominant value (e.g. unknown year 0) over many files.
@@ -261,23 +259,25 @@ class Warehouse:
         return df
 
     def _write_checked(self, spec: TableSpec, df: DataFrame, overwrite: bool,
-                       reasons: str | None = None, detail: str | None = None) -> WriteResult:
+                       reasons: str | None = None, detail: str | None = None,
+                       columns: list[str] | None = None) -> WriteResult:
         self.create(spec)
         side = tuple(c for c in (reasons, detail) if c)
-        checked = with_reasons(self._conform(df, spec, side), spec, self.length_unit)
+        checked = with_reasons(self._conform(df, spec, side, columns), spec, self.length_unit)
         if reasons:
             checked = checked.withColumn(REASONS, F.array_distinct(F.concat(
                 F.coalesce(F.col(f"_side_{reasons}"), F.array().cast("array<string>")),
                 F.col(REASONS))))
         detail_col = (F.when(F.size(REASONS) > 0, F.col(f"_side_{detail}")) if detail
                       else F.lit(None).cast("string"))
-        if spec.identity:
+        laid_out = self._laid_out(checked.withColumn("detail", detail_col), spec)
+        if spec.identity:  # after the shuffle, so that a task that runs again can't repeat another's ids
             fresh = overwrite or spec.name in self._empty
             start = 0 if fresh else next_identity(
                 self.spark.table(self.qualified(self._writer_name(spec))), spec.identity)
-            checked = with_identity(checked, spec.identity, start)
+            laid_out = with_identity(laid_out, spec.identity, start)
         data = [c.name for c in spec.columns if c.name not in spec.partition_by]
-        rows = self._laid_out(checked.withColumn("detail", detail_col), spec).select(
+        rows = laid_out.select(
             *data, REASONS, "detail", (F.size(REASONS) == 0).alias("valid"), *spec.partition_by)
         before = (0, 0) if (overwrite or spec.name in self._empty) else self._tally(spec)
         if overwrite:
@@ -311,14 +311,14 @@ class Warehouse:
         return int(counts.get(True, 0)), int(counts.get(False, 0))
 
     def append(self, spec: TableSpec, df: DataFrame, reasons: str | None = None,
-               detail: str | None = None) -> WriteResult:
-        """Append rows matched to the table's data columns by position.
+               detail: str | None = None, columns: list[str] | None = None) -> WriteResult:
+        """Append rows matched by position to ``columns``, by default all data columns of the table.
 
         ``reasons`` names an array<string> column of problems found upstream
         (for example while parsing) and ``detail`` a text column describing
         where a row came from; both are stored only with rows set aside.
         """
-        return self._write_checked(spec, df, False, reasons, detail)
+        return self._write_checked(spec, df, False, reasons, detail, columns)
 
     def overwrite(self, spec: TableSpec, df: DataFrame, reasons: str | None = None,
                   detail: str | None = None) -> WriteResult:

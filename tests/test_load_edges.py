@@ -2,12 +2,14 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import jobs
 from starmart.session import fresh_folder
-from starmart.sources.json_load import Mapping, parse_outcome, problems_of
-from starmart.sources.json_split import split_bodies
-from starmart.spec import STAGING_SONGS, USERS
+from starmart.sources.json_load import Mapping, line_outcome, parse_outcome, problems_of
+from starmart.sources.json_split import read_raw_files, split_bodies
+from starmart.spec import ARTISTS, STAGING_SONGS, USERS
 from starmart.warehouse import Warehouse
 
 
@@ -39,3 +41,50 @@ def test_a_table_written_but_not_recorded_is_replaced_on_resume(spark, sf001):
     wh.write(USERS, jobs.star.STAR_BUILDERS["users"](events, songs), "append")
     got = {r.table_name: r.row_count for r in jobs.resume_star_load(spark, sf001, root=root).collect()}
     assert got == want
+
+
+def test_line_files_load_in_splits_like_whole_files(spark, tmp_path):
+    def record(i):
+        return json.dumps({"song_id": f"SO{i}", "title": "t" * (i % 50), "year": "junk" if i % 40 == 0 else i})
+
+    good = [record(i) for i in range(600)]
+    (tmp_path / "good.json").write_text("\n".join(good[:300]) + "\n\n  \n" + "\n".join(good[300:]) + "\n")
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "cut.json").write_text("\n".join(good)[:-5])
+    (tmp_path / "empty.json").write_text("")
+    mapping = Mapping.by_names(STAGING_SONGS)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(str(tmp_path / "good.json")).rdd.getNumPartitions() > 4
+        got = line_outcome(spark, str(tmp_path), mapping).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = parse_outcome(read_raw_files(spark, str(tmp_path)), mapping).collect()
+    assert len(want) == 601 and sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_an_insert_can_name_its_columns(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "columns"))
+    wh.append(USERS, spark.createDataFrame([("free", "7")], "a string, b string"), columns=["level", "user_id"])
+    row = wh.table(USERS).first()
+    assert (row.user_id, row.level, row.first_name) == (7, "free", None)
+    with pytest.raises(ValueError):
+        wh.append(USERS, spark.createDataFrame([("free",)], "a string"), columns=["no_such_column"])
+
+
+def test_a_hot_key_is_written_by_several_tasks(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "hot"), buckets=4)
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("a"), F.col("id"))).alias("artist_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("name"), F.lit(None).alias("location"), F.lit(1.0).alias("latitude"),
+        F.lit(2.0).alias("longitude"))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.advisoryPartitionSizeInBytes",)}
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        wh.append(ARTISTS, rows)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    stored = wh.table(ARTISTS)
+    assert stored.count() == 60_000
+    assert stored.where("artist_id = 'hot'").select(F.input_file_name()).distinct().count() > 1
