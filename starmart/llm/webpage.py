@@ -41,8 +41,9 @@ _ASIDE_NAMES = re.compile(
     r"""complementary|contentinfo|search)(?![a-z])""", re.I)
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", re.S)
-#: Costs of tags when no page marks its article.
-PRIOR = 50.0
+#: Most that a tag costs, also one that was never counted.  Short paragraphs of an article that is
+#: built from tags seen elsewhere must outweigh it.
+MOST = 5.0
 #: Cost of a tag that is as frequent in articles as elsewhere.
 LEAST = 0.1
 _OTHER = "other"
@@ -97,7 +98,7 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     start, found = 0, (0, 0)
     for tag, text, _, aside in tokens(page or ""):
         if tag:
-            total -= costs.get(_plain(tag), PRIOR)
+            total -= costs.get(_plain(tag), MOST)
             if tag.lstrip("/") not in INLINE:
                 pieces.append(" ")
         elif not aside:
@@ -132,7 +133,8 @@ def learn_costs(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
     counts = {(r.tag, r.inside): r.n for r in sums}
     if not counts:
         return {x + t: LEAST for t in _KNOWN - ASIDE - {"div", "section", "body", "html"} for x in ("", "/")}
-    return {t: max(LEAST, (counts.get((t, False), 0) + 0.1) / (counts.get((t, True), 0) + 0.1) - 1) for t, _ in counts}
+    return {t: min(MOST, max(LEAST, (counts.get((t, False), 0) + 0.1) / (counts.get((t, True), 0) + 0.1) - 1))
+            for t, _ in counts}
 
 
 def extract(pages: DataFrame, costs: dict[str, float], html_col: str = "html", text_col: str = "text") -> DataFrame:
