@@ -20,11 +20,11 @@ same.  Repeated rows are each scored, and each counts in training.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -177,20 +177,34 @@ def _score_words(words: DataFrame) -> DataFrame:
         score, "word binary, known bigint, cost double")
 
 
-def adapted(ids: np.ndarray, costs: np.ndarray, trust: float = TRUST) -> float:
-    """log10 probability of a text.  ``ids`` number its words in order; ``costs`` are the words' own."""
-    order = np.argsort(ids, kind="stable")
-    ordered = ids[order]
-    first = np.searchsorted(ordered, ordered)
-    before = np.empty(len(ids))
-    before[order] = np.arange(len(ids)) - first
-    own = costs[ids] + np.log10(trust)
-    chance = np.where(before > 0, np.log10(np.maximum(before, 1) + 10 ** own), own)  # long words underflow
-    return float((chance - np.log10(np.arange(len(ids)) + trust)).sum())
+def adapted(text: np.ndarray, costs: np.ndarray, times: np.ndarray, trust: float = TRUST) -> np.ndarray:
+    """log10 probabilities of texts 0, 1, 2, ...
+
+    Each row is a different word of one text: the text's number, the word's own log10 probability
+    and how often the text has it.  The order of a text's words makes no difference to its chance.
+    """
+    own, again = costs + np.log10(trust), times - 1
+    before = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again) + 1
+    repeats = np.log10(before + 10 ** np.repeat(own, again))
+    size = np.bincount(text, times).astype(np.int64)
+    steps = np.concatenate(([0.0], np.cumsum(np.log10(np.arange(size.max(initial=0)) + trust))))
+    return np.bincount(text, own) + np.bincount(np.repeat(text, again), repeats, len(size)) - steps[size]
+
+
+def _split(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """Words of all texts, each with the number of its text; every text ends with ``END``."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, text = parts.flatten(), pc.list_parent_indices(parts)
+    real = pc.greater(pc.binary_length(words), 0)
+    ends = pa.array([END] * len(texts), pa.binary())
+    return (np.concatenate([text.filter(real).to_numpy(), np.arange(len(texts))]).astype(np.int64),
+            pa.concat_arrays([words.filter(real).cast(pa.binary()), ends]))
 
 
-def _split(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().split() + [END]
+def _summed(rows: pa.Table) -> pa.Table:
+    return rows.group_by(["chunk", "word"]).aggregate([("n", "sum")]).rename_columns(["chunk", "word", "n"])
 
 
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,18 +220,15 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
         F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).alias("chunk")).repartition(chunks, "chunk")
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, tuple[Counter, set]] = {}
+        seen: dict[int, list[pa.Table]] = {}
         for b in batches:
-            for chunk, trains_, text in zip(b["chunk"].to_pylist(), b["trains"].to_pylist(), b["text"]):
-                learned, others = seen.setdefault(chunk, (Counter(), set()))
-                (learned if trains_ else others).update(_split(text.as_py()))
-        for chunk, (learned, others) in seen.items():
-            found = [*learned, *(w for w in others if w not in learned)]
-            for at in range(0, len(found), 100_000):
-                part = found[at:at + 100_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk] * len(part)), pa.array(part, pa.binary()), pa.array([learned[w] for w in part])],
-                    ["chunk", "word", "n"])
+            text, words = _split(b["text"])
+            rows = pa.table({"chunk": b["chunk"].take(pa.array(text)), "word": words,
+                             "n": b["trains"].cast(pa.int64()).take(pa.array(text))})
+            for chunk in b["chunk"].unique().to_pylist():
+                seen.setdefault(chunk, []).append(_summed(rows.filter(pc.equal(rows["chunk"], chunk))))
+        for parts in seen.values():
+            yield from _summed(pa.concat_tables(parts)).to_batches(max_chunksize=100_000)
 
     folder = fresh_folder(spark, "words")
     placed.mapInArrow(list_words, "chunk bigint, word binary, n bigint").write.parquet(f"{folder}/listed")
@@ -229,16 +240,17 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     needed = listed.select("chunk", "word").join(_score_words(known), "word")
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        number = {w: i for i, w in enumerate(right["word"].to_pylist())}
-        times, costs = right["known"].to_numpy(), right["cost"].to_numpy()
-        base = np.log10((times + 1) / (tokens + kinds + 1))
-        out = np.zeros((4, left.num_rows))
-        for i, text in enumerate(left["text"]):
-            words = _split(text.as_py())
-            ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-            out[:, i] = len(words), (times[ids] > 0).sum(), base[ids].sum(), adapted(ids, costs)
-        return pa.table({"id": left["id"], "n_tokens": pa.array(out[0].astype(np.int64)), "n_known": pa.array(out[1].astype(np.int64)),
-                         "base_score": pa.array(out[2]), "score": pa.array(out[3])})
+        text, words = _split(left["text"])
+        ids = pc.index_in(words, right["word"].combine_chunks()).to_numpy()
+        pairs, times = np.unique(text * max(1, right.num_rows) + ids, return_counts=True)
+        text, ids = np.divmod(pairs, max(1, right.num_rows))
+        known = right["known"].to_numpy()[ids]
+        base = np.log10((known + 1) / (tokens + kinds + 1))
+        return pa.table({
+            "id": left["id"], "n_tokens": pa.array(np.bincount(text, times).astype(np.int64)),
+            "n_known": pa.array(np.bincount(text, times * (known > 0)).astype(np.int64)),
+            "base_score": pa.array(np.bincount(text, times * base)),
+            "score": pa.array(adapted(text, right["cost"].to_numpy()[ids], times))})
 
     kind = placed.schema["id"].dataType.simpleString()
     scored = placed.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInArrow(
