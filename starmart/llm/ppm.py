@@ -1,18 +1,18 @@
 """Language-model scores by prediction by partial matching.
 
-The model is a trie of byte contexts learned from the words of the training texts.  A
-byte is predicted by the longest context of up to ``ORDER`` bytes that was seen,
-reaching back to the start of its word.  If the byte never followed that context, an escape is
-paid, with the chance that the number of different followers suggests, and the next shorter
-context predicts among the bytes not yet ruled out.  What no context knows is equally
-likely.
+A text is read as one run of bytes: its lower-case words with a space between two, and an end.
+A byte is predicted by the longest context of up to ``ORDER`` bytes before it that was seen in
+the training texts, across spaces and back to before the text's first byte.  If the byte never
+followed that context, an escape is paid, with the chance that the number of different
+followers suggests, and the next shorter context predicts among the bytes not yet ruled out.
+What no context knows is equally likely.
 
-The trie gives every word its chance.  Within a text the chances adapt: words that it has already
-used become likelier, as if the trie's forecast had been seen on ``TRUST`` words before.
+Within a text the chances adapt: bytes that already followed a context there become likelier, as
+if the model's forecast had been seen after it ``TRUST`` times before.
 
-The trie is a table that grows with the corpus; no task holds all of it.  Texts are grouped
-into chunks, each chunk fetches the words it holds, and chunks of words fetch the trie nodes
-they touch.
+A gram is a byte behind its full context.  Its chance is the same wherever it stands, so it is
+found once per different gram.  The grams are a table that grows with the corpus; no task holds
+all of it.  Texts are grouped into chunks, and each chunk fetches the grams and words it holds.
 
 A NULL or empty text has one token, its end.  Without training texts every byte costs the
 same.  Repeated rows are each scored, and each counts in training.
@@ -32,160 +32,111 @@ from starmart.llm.rows import remainder
 from starmart.session import fresh_folder
 
 ORDER = 5
-#: How many words of a text the trie's forecast weighs as much as.
-TRUST = 1000
-#: The end of a text, as a word that no UTF-8 text can hold.
+#: How many bytes after a context the model's forecast weighs as much as.
+TRUST = 30
+#: The end of a text, as a byte that no UTF-8 text can hold; also what stands before its first byte.
 END = b"\xff"
 CHUNK_BYTES = 24_000_000
-CHUNK_WORDS = 200_000
-_LOG10 = np.log(10)
-
-
-class Spelling:
-    """Bytes of many words, each between two spaces, and the trie keys they touch.
-
-    A key is up to ``ORDER + 1`` bytes of a word behind a leading 1.
+#: Bytes whose grams are held as arrays at a time, and what a text counts for besides its own.
+SLICE_BYTES = 2_000_000
+_TEXT_BYTES = 64
+#: Different grams whose chances one task finds at a time, about.
+PART_GRAMS = 200_000
+#: Grams up to this length are few enough for every task to hold.
+SHORT = 3
+_GRAM_BITS = 8 * (ORDER + 1)
+
+
+def list_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts and their ends: the text's number, and the gram."""
+    before = END * ORDER
+    data = np.frombuffer(before + b"".join(t + before for t in texts), np.uint8)
+    text = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    grams = np.zeros(len(data) - ORDER, np.int64)
+    for k in range(ORDER + 1):
+        grams = (grams << 8) | data[k:len(grams) + k]
+    return text, grams[np.arange(len(text)) + text * (ORDER - 1)]
+
+
+def _find(table: np.ndarray, values: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """What the columns hold for values of a sorted table; 0 for others."""
+    if not len(table):
+        return [np.zeros(len(values)) for _ in columns]
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return [np.where(table[at] == values, c[at], 0) for c in columns]
+
+
+class Level:
+    """Grams cut to their last ``length`` bytes, how often each was seen, and their contexts."""
+
+    def __init__(self, grams: np.ndarray, times: np.ndarray, length: int):
+        self.mask = (1 << 8 * length) - 1
+        self.grams, which = np.unique(grams & self.mask, return_inverse=True)
+        self.times = np.bincount(which, times, len(self.grams))
+        self.contexts, self.context = np.unique(self.grams >> 8, return_inverse=True)
+        self.total = np.bincount(self.context, self.times, len(self.contexts))
+        self.kinds = np.bincount(self.context, minlength=len(self.contexts))
+
+    def ruled_out(self, shorter: Level) -> np.ndarray:
+        """Per context, how often the next shorter one was followed by a byte that this one knows."""
+        times, = _find(shorter.grams, self.grams & shorter.mask, shorter.times)
+        return np.bincount(self.context, times, len(self.contexts))
+
+
+def gram_costs(grams: np.ndarray, known: np.ndarray, short: np.ndarray, short_known: np.ndarray) -> np.ndarray:
+    """log10 probability of each gram's last byte after the others.
+
+    ``grams`` has all grams that share ``SHORT`` bytes before the last with any of them, and
+    ``short`` all that were seen anywhere, cut to ``SHORT`` bytes.
     """
-
-    def __init__(self, words: list[bytes]):
-        self.data = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8).astype(np.int64)
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        starts = np.cumsum(lengths) - lengths
-        self.word = np.repeat(np.arange(len(words)), lengths)
-        self.depth = np.arange(len(self.data)) - starts[self.word]
-
-    def keys(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of bytes with ``length - 1`` more before them in the word, and their keys."""
-        at = np.flatnonzero(self.depth >= max(1, length - 1))
-        key = np.ones(len(at), np.int64)
-        for back in range(length - 1, -1, -1):
-            key = (key << 8) | self.data[at - back]
-        return at, key
-
-
-def _count_grams(words: DataFrame) -> DataFrame:
-    """``key``, ``length`` and ``n`` of the trie nodes of (word, known) rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            spelled, times = Spelling(b["word"].to_pylist()), b["known"].to_numpy()
-            for length in range(1, ORDER + 2):
-                at, key = spelled.keys(length)
-                found, which = np.unique(key, return_inverse=True)
-                n = np.bincount(which, times[spelled.word[at]], len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), length, np.int32)),
-                                                  pa.array(n)], ["key", "length", "n"])
-
-    return words.mapInArrow(run, "key bigint, length int, n bigint").groupBy("key", "length").agg(F.sum("n").alias("n"))
-
-
-def build_trie(words: DataFrame) -> DataFrame:
-    """Trie nodes: how often each was seen, and what follows it.
-
-    ``total`` and ``kinds`` count the bytes after the node; ``rest`` and ``rest_kinds`` those
-    after the next shorter context that this node has not ruled out.
-    """
-    grams = _count_grams(words)
-    folder = fresh_folder(words.sparkSession, "trie")
-    grams.write.parquet(folder)
-    grams = words.sparkSession.read.parquet(folder)
-    parent = F.shiftright("key", 8)
-    shorter = F.expr("(key & (shiftleft(1L, 8 * (length - 1)) - 1)) | shiftleft(1L, 8 * (length - 1))")
-    sides = grams.groupBy(parent.alias("key")).agg(
-        F.sum("n").alias("total"), F.count("*").alias("kinds"), (F.first("length") - 1).alias("length"))
-    ruled = (grams.where("length > 1").select(parent.alias("node"), shorter.alias("key"))
-             .join(grams.select("key", "n"), "key").groupBy(F.col("node").alias("key")).agg(F.sum("n").alias("ruled")))
-    below = sides.select(F.col("key").alias("s_key"), F.col("total").alias("s_total"), F.col("kinds").alias("s_kinds"))
-    stats = (sides.join(ruled, "key", "left")
-             .withColumn("s_key", F.when(F.col("length") > 0, shorter)).join(below, "s_key", "left")
-             .select("key", "total", "kinds", (F.col("s_total") - F.col("ruled")).alias("rest"),
-                     (F.col("s_kinds") - F.col("kinds")).alias("rest_kinds")))
-    return grams.select("key", "n").join(stats, "key", "full").fillna(0)
-
-
-def word_costs(words: list[bytes], trie: dict[str, np.ndarray], root: tuple[int, int]) -> np.ndarray:
-    """log10 probability of each word.  ``trie`` holds the nodes the words touch, sorted by key."""
-    spelled = Spelling(words)
-    size = len(spelled.data)
-    cost, open_, within = np.zeros(size), spelled.depth >= 1, np.zeros(size, bool)
-    total, kinds = np.zeros(size), np.zeros(size)
-
-    def find(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(trie["key"], key), len(trie["key"]) - 1)
-        return at, trie["key"][at] == key
-
-    for length in range(ORDER + 1, 0, -1) if len(trie["key"]) else ():
-        at, key = spelled.keys(length)
-        some = open_[at]
-        at, key = at[some], key[some]
-        if length > 1:
-            node, there = find(key >> 8)
-            t, k, r, rk = (np.where(there, trie[c][node], 0) for c in ("total", "kinds", "rest", "rest_kinds"))
-        else:
-            t, k, r, rk = np.full(len(at), root[0]), np.full(len(at), root[1]), 0, 0
-        t, k_all = np.where(within[at], total[at], t), k
-        k = np.where(within[at], kinds[at], k)
-        node, there = find(key)
-        n = np.where(there, trie["n"][node], 0)
-        usable = (k_all > 0) & (t > 0)
-        hit = usable & (n > 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cost[at] += np.where(hit, np.log((2 * n - 1) / (2 * t)), np.where(usable & (k > 0), np.log(k / (2 * t)), 0.0))
-        open_[at[hit]] = False
-        passed = at[(k_all > 0) & ~hit]
-        within[passed] = True
-        if length > 1:
-            total[passed], kinds[passed] = r[(k_all > 0) & ~hit], rk[(k_all > 0) & ~hit]
-    cost[open_] -= np.log(max(1, 256 - root[1]))
-    return np.bincount(spelled.word, cost, len(words)) / _LOG10
-
-
-def _score_words(words: DataFrame) -> DataFrame:
-    """``word``, ``known`` and ``cost`` for every (word, known) row."""
-    trie_folder = fresh_folder(words.sparkSession, "trie")
-    build_trie(words.where("known > 0")).write.parquet(trie_folder)
-    trie = words.sparkSession.read.parquet(trie_folder)
-    first = trie.where("key = 1").first()
-    root = (first.total, first.kinds) if first else (0, 0)
-    chunks = max(1, -(-words.count() // CHUNK_WORDS))
-    placed = words.withColumn("chunk", F.pmod(F.xxhash64("word"), F.lit(chunks))).repartition(chunks, "chunk")
-
-    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, list[np.ndarray]] = {}
-        pending: dict[int, int] = {}
-        for b in batches:
-            words_, of = np.array(b["word"].to_pylist(), object), b["chunk"].to_numpy()
-            for c in np.unique(of).tolist():
-                spelled = Spelling(words_[of == c].tolist())
-                new = [np.unique(spelled.keys(n)[1]) for n in range(1, ORDER + 2)]
-                seen.setdefault(c, []).extend(new)
-                pending[c] = pending.get(c, 0) + sum(map(len, new))
-                if pending[c] > 8_000_000:
-                    seen[c], pending[c] = [np.unique(np.concatenate(seen[c]))], 0
-        for c, keys in seen.items():
-            found = np.unique(np.concatenate(keys))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), c)), pa.array(found)], ["chunk", "key"])
-
-    needed = placed.mapInArrow(touched, "chunk bigint, key bigint").join(trie, "key")
-
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("key")
-        nodes = {c: right[c].to_numpy() for c in ("key", "n", "total", "kinds", "rest", "rest_kinds")}
-        costs = word_costs(left["word"].to_pylist(), nodes, root)
-        return pa.table({"word": left["word"], "known": left["known"], "cost": pa.array(costs)})
-
-    return placed.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInArrow(
-        score, "word binary, known bigint, cost double")
+    seen = known > 0
+    levels = [Level(short, short_known, n) if n <= SHORT else Level(grams[seen], known[seen], n)
+              for n in range(1, ORDER + 2)]
+    cost, open_ = np.zeros(len(grams)), np.ones(len(grams), bool)
+    ruled, ruled_kinds = np.zeros(len(grams)), np.zeros(len(grams))
+    for i in range(ORDER, -1, -1):
+        level = levels[i]
+        cut = grams & level.mask
+        below = level.ruled_out(levels[i - 1]) if i else np.zeros(len(level.contexts))
+        total, kinds, next_ruled = _find(level.contexts, cut >> 8, level.total, level.kinds, below)
+        times, = _find(level.grams, cut, level.times)
+        left, left_kinds = total - ruled, kinds - ruled_kinds
+        usable = open_ & (left > 0)
+        hit = usable & (times > 0)
+        escaped = usable & ~hit
+        cost[hit] += np.log10((2 * times[hit] - 1) / (2 * left[hit]))
+        cost[escaped] += np.log10(left_kinds[escaped] / (2 * left[escaped]))
+        open_ &= ~hit
+        ruled, ruled_kinds = next_ruled, kinds
+    cost[open_] -= np.log10(max(1, 256 - len(levels[0].grams)))
+    return cost
+
+
+def _score_grams(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``cost`` for every (gram, known) row."""
+    cut = F.col("gram").bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    short = grams.where("known > 0").groupBy(cut.alias("gram")).agg(F.sum("known").alias("known")).toPandas()
+    short_grams, short_known = short["gram"].to_numpy(np.int64), short["known"].to_numpy(np.int64)
+    shared = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    parts = max(32, grams.count() // PART_GRAMS)
+
+    def run(rows: pa.Table) -> pa.Table:
+        costs = gram_costs(rows["gram"].to_numpy(), rows["known"].to_numpy(), short_grams, short_known)
+        return pa.table({"gram": rows["gram"], "cost": pa.array(costs)})
+
+    return grams.groupBy(F.pmod(F.xxhash64(shared), F.lit(parts))).applyInArrow(run, "gram bigint, cost double")
 
 
 def adapted(text: np.ndarray, costs: np.ndarray, times: np.ndarray, trust: float = TRUST) -> np.ndarray:
     """log10 probabilities of texts 0, 1, 2, ...
 
-    Each row is a different word of one text: the text's number, the word's own log10 probability
-    and how often the text has it.  The order of a text's words makes no difference to its chance.
+    Each row is a different item of one text: the text's number, the item's own log10 probability
+    and how often the text has it.  The order of the items makes no difference to their chance, so
+    what follows one context in a text is such a text of its own.
     """
     own, again = costs + np.log10(trust), times - 1
     before = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again) + 1
-    repeats = np.log10(before + 10 ** np.repeat(own, again))
+    repeats = np.log10(before + np.repeat(10 ** own, again))
     size = np.bincount(text, times).astype(np.int64)
     steps = np.concatenate(([0.0], np.cumsum(np.log10(np.arange(size.max(initial=0)) + trust))))
     return np.bincount(text, own) + np.bincount(np.repeat(text, again), repeats, len(size)) - steps[size]
@@ -203,10 +154,44 @@ def _split(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
             pa.concat_arrays([words.filter(real).cast(pa.binary()), ends]))
 
 
+def _slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts as bytes in slices of bounded size, each with the number of its first text."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))))
+    plain = pc.binary_join(words, " ").cast(pa.binary())
+    size = np.cumsum(pc.binary_length(plain).to_numpy(zero_copy_only=False).astype(np.int64) + _TEXT_BYTES)
+    edges = [0, *(np.flatnonzero(np.diff(size // SLICE_BYTES)) + 1).tolist(), len(plain)]
+    for start, end in zip(edges, edges[1:]):
+        if start < end:
+            yield start, plain[start:end].to_pylist()
+
+
+def text_scores(texts: pa.Array | pa.ChunkedArray, grams: np.ndarray, costs: np.ndarray,
+                trust: float = TRUST) -> np.ndarray:
+    """log10 probability of each text.  ``grams`` holds all grams of the texts, sorted."""
+    scores = np.zeros(len(texts))
+    for start, part in _slices(texts):
+        text, gram = list_grams(part)
+        pairs, times = np.unique((text << _GRAM_BITS) | gram, return_counts=True)
+        own = costs[np.searchsorted(grams, pairs & ((1 << _GRAM_BITS) - 1))]
+        context = pairs >> 8
+        new = np.diff(context, prepend=-1) != 0
+        after = adapted(np.cumsum(new) - 1, own, times, trust)
+        scores[start:start + len(part)] = np.bincount(context[new] >> (_GRAM_BITS - 8), after, len(part))
+    return scores
+
+
 def _summed(rows: pa.Table) -> pa.Table:
     return rows.group_by(["chunk", "word"]).aggregate([("n", "sum")]).rename_columns(["chunk", "word", "n"])
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different grams and their sums."""
+    grams, which = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(which, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
+
+
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -219,27 +204,50 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), trains.alias("trains"),
         F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).alias("chunk")).repartition(chunks, "chunk")
 
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, list[pa.Table]] = {}
+        grams: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for b in batches:
             text, words = _split(b["text"])
             rows = pa.table({"chunk": b["chunk"].take(pa.array(text)), "word": words,
                              "n": b["trains"].cast(pa.int64()).take(pa.array(text))})
             for chunk in b["chunk"].unique().to_pylist():
                 seen.setdefault(chunk, []).append(_summed(rows.filter(pc.equal(rows["chunk"], chunk))))
+                found = grams.setdefault(chunk, [])
+                for learned in (True, False):
+                    chosen = pc.and_(pc.equal(b["chunk"], chunk), pc.equal(b["trains"], learned))
+                    for _, part in _slices(b["text"].filter(chosen)):
+                        gram, n = np.unique(list_grams(part)[1], return_counts=True)
+                        found.append((gram, n * learned))
+                if sum(len(g) for g, _ in found[1:]) > 4_000_000:
+                    grams[chunk] = [_merged(found)]
         for parts in seen.values():
-            yield from _summed(pa.concat_tables(parts)).to_batches(max_chunksize=100_000)
-
+            for b in _summed(pa.concat_tables(parts)).to_batches(max_chunksize=100_000):
+                yield pa.RecordBatch.from_arrays([b["chunk"], b["word"], pa.nulls(len(b), pa.int64()), b["n"]], names)
+        for chunk, found in grams.items():
+            gram, n = _merged(found)
+            rows = pa.table([pa.array(np.full(len(gram), chunk)), pa.nulls(len(gram), pa.binary()), pa.array(gram),
+                             pa.array(n)], names)
+            yield from rows.to_batches(max_chunksize=100_000)
+
+    names = ["chunk", "word", "gram", "n"]
+    listed_as = "chunk bigint, word binary, gram bigint, n bigint"
     folder = fresh_folder(spark, "words")
-    placed.mapInArrow(list_words, "chunk bigint, word binary, n bigint").write.parquet(f"{folder}/listed")
-    listed = spark.read.schema("chunk bigint, word binary, n bigint").parquet(f"{folder}/listed")
-    listed.groupBy("word").agg(F.sum("n").alias("known")).write.parquet(f"{folder}/known")
+    placed.mapInArrow(list_parts, listed_as).write.parquet(f"{folder}/listed")
+    listed = spark.read.schema(listed_as).parquet(f"{folder}/listed")
+    words, grams = listed.where("gram is null"), listed.where("gram is not null")
+    words.groupBy("word").agg(F.sum("n").alias("known")).write.parquet(f"{folder}/known")
     known = spark.read.schema("word binary, known bigint").parquet(f"{folder}/known")
     learned = known.agg(F.sum("known"), F.count_if(F.col("known") > 0)).first()
     tokens, kinds = learned[0] or 0, learned[1] or 0
-    needed = listed.select("chunk", "word").join(_score_words(known), "word")
+    grams.groupBy("gram").agg(F.sum("n").alias("known")).write.parquet(f"{folder}/grams")
+    costs = _score_grams(spark.read.schema("gram bigint, known bigint").parquet(f"{folder}/grams"))
+    needed = words.select("chunk", "word").join(known, "word").unionByName(
+        grams.select("chunk", "gram").join(costs, "gram"), allowMissingColumns=True)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        nodes = right.filter(pc.is_valid(right["gram"])).select(["gram", "cost"]).sort_by("gram")
+        right = right.filter(pc.is_valid(right["word"])).select(["word", "known"])
         text, words = _split(left["text"])
         ids = pc.index_in(words, right["word"].combine_chunks()).to_numpy()
         pairs, times = np.unique(text * max(1, right.num_rows) + ids, return_counts=True)
@@ -250,7 +258,7 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
             "id": left["id"], "n_tokens": pa.array(np.bincount(text, times).astype(np.int64)),
             "n_known": pa.array(np.bincount(text, times * (known > 0)).astype(np.int64)),
             "base_score": pa.array(np.bincount(text, times * base)),
-            "score": pa.array(adapted(text, right["cost"].to_numpy()[ids], times))})
+            "score": pa.array(text_scores(left["text"], nodes["gram"].to_numpy(), nodes["cost"].to_numpy()))})
 
     kind = placed.schema["id"].dataType.simpleString()
     scored = placed.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInArrow(
