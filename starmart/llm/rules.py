@@ -23,8 +23,6 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5
 #: Lowest mean log ratio per n-gram of a document that is kept.
 THRESHOLD = -0.25
-#: At most about so many trusted documents teach the target distribution.
-MAX_TRUSTED = 20_000
 _SPACE, _SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
 
 
@@ -62,35 +60,32 @@ def measures(text: str) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def learn_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 most: int = MAX_TRUSTED) -> np.ndarray:
+def count_buckets(texts: DataFrame) -> np.ndarray:
+    """N-grams of all texts by bucket.  Tasks send sums, so the caller gets one number per bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                totals += np.bincount(buckets(text.as_py() or ""), minlength=BUCKETS)
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(totals[used])], ["bucket", "n"])
+
+    sums = texts.mapInArrow(run, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS)
+    counts[sums["bucket"]] = sums["n"]
+    return counts
+
+
+def learn_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """Log ratio of each bucket's probability in trusted documents to that in all ``docs``.
 
-    ``trusted`` holds ids.  If there are more than ``most``, about that many are taken by
-    a hash of the id.  Tasks send sums, so the caller gets two numbers per bucket.
+    ``trusted`` holds ids; every document with one of them counts.
     """
-    ids = trusted.select(F.col(id_col).cast("string").alias("id")).where("id is not null").distinct()
-    share = min(1.0, most / max(1, ids.count()))
-    chosen = {r.id for r in ids.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).collect()}
+    ids = trusted.select(F.col(id_col).cast("string").alias("id")).distinct()
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
-            for key, text in zip(batch["id"].to_pylist(), batch["text"]):
-                found = np.bincount(buckets(text.as_py() or ""), minlength=BUCKETS)
-                totals[0] += found
-                if key in chosen:
-                    totals[1] += found
-        used = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array(totals[0][used]), pa.array(totals[1][used])],
-            ["bucket", "raw", "target"])
-
-    sums = rows.mapInArrow(run, "bucket int, raw bigint, target bigint").groupBy("bucket").agg(
-        F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[sums["bucket"]], target[sums["bucket"]] = sums["raw"], sums["target"]
+    raw = count_buckets(rows.select("text"))
+    # the ids grow with the corpus, so the join is the same at every size
+    target = count_buckets(rows.join(ids.hint("merge"), "id", "left_semi").select("text"))
     ratios, used = np.zeros(BUCKETS), raw > 0
     if target.any():
         # the corpus is the target's prior, with the weight of one n-gram per bucket
