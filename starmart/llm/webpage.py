@@ -34,6 +34,12 @@ ASIDE = frozenset("nav header footer aside form script style noscript template i
                   "menu svg canvas object audio video head title".split())
 #: Elements that mark the article.
 ARTICLE = frozenset(("article", "main"))
+_CELL, _ROW = frozenset(("p", "td", "th")), frozenset(("p", "td", "th", "tr"))
+_TERM = frozenset(("p", "dt", "dd"))
+#: Elements that may lack an end tag, by the start tags that end them.
+CLOSES = {"p": frozenset("p"), "li": frozenset(("p", "li")), "dt": _TERM, "dd": _TERM, "td": _CELL, "th": _CELL, "tr": _ROW,
+          "thead": _ROW | {"thead", "tbody"}, "tbody": _ROW | {"thead", "tbody"}, "tfoot": _ROW | {"thead", "tbody"},
+          "option": frozenset(("option",)), "optgroup": frozenset(("option", "optgroup"))}
 #: Words in a class, id or role that mark something else than the article.
 _ASIDE_NAMES = re.compile(
     r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|"""
@@ -59,6 +65,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """
     at, size = 0, len(page)
     open_: list[tuple[str, bool, bool]] = []
+    depth: Counter = Counter()
     while at < size:
         m = _TOKEN.match(page, at)
         at = m.end()
@@ -68,9 +75,10 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             if m[0][0] != "<" or m[0] == "<":
                 yield "", m[0], inside, aside
         elif m[1]:
-            if any(name == x[0] for x in open_[-200:]):
-                while open_.pop()[0] != name:
-                    pass
+            if depth[name]:
+                left = depth[name] - 1
+                while depth[name] > left:
+                    depth[open_.pop()[0]] -= 1
             yield "/" + name, "", inside, aside
         else:
             yield name, "", inside, aside
@@ -80,9 +88,10 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at)
                 at = end.end() if end else size
                 continue
-            if name in ("p", "li") and open_ and open_[-1][0] == name:
-                open_.pop()
-                inside, aside = open_[-1][1:] if open_ else (False, False)
+            while open_ and open_[-1][0] in CLOSES.get(name, ()):
+                depth[open_.pop()[0]] -= 1
+            inside, aside = open_[-1][1:] if open_ else (False, False)
+            depth[name] += 1
             open_.append((name, inside or name in ARTICLE,
                           aside or name in ASIDE or bool(m[3] and name not in ("html", "body") and _ASIDE_NAMES.search(m[3]))))
 
