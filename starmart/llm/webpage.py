@@ -40,11 +40,14 @@ _TERM = frozenset(("p", "dt", "dd"))
 CLOSES = {"p": frozenset("p"), "li": frozenset(("p", "li")), "dt": _TERM, "dd": _TERM, "td": _CELL, "th": _CELL, "tr": _ROW,
           "thead": _ROW | {"thead", "tbody"}, "tbody": _ROW | {"thead", "tbody"}, "tfoot": _ROW | {"thead", "tbody"},
           "option": frozenset(("option",)), "optgroup": frozenset(("option", "optgroup"))}
-#: Words in a class, id or role that mark something else than the article.
-_ASIDE_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|"""
-    r"""popup|modal|sidebar|menu|nav\w*|breadcrumbs?|footer|comments?|disqus|share|social|related|newsletter|subscribe|"""
-    r"""complementary|contentinfo|search)(?![a-z])""", re.I)
+_WORDS = (r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|sidebar|menu|nav\w*|breadcrumbs?|"
+          r"footer|comments?|disqus|share|social|related|newsletter|subscribe|complementary|contentinfo|search")
+_PARTS = r"site|page|area|list|box|bar|block|container|wrapper|widget|section|form|posts?|articles?|links|buttons?|icons|media"
+#: Names in a class, id or role that mark something else than the article, as "ad" or "comment-list" do.
+#: Others that only hold such a word, as "has-sidebar" or "related-work", say nothing.
+_ASIDE_NAME = re.compile(rf"(?:(?:{_PARTS})[-_]+)*(?:{_WORDS})(?:[-_]+(?:{_WORDS}|{_PARTS}))*", re.I)
+_ASIDE_WORD = re.compile(_WORDS, re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", re.S)
 #: Most that a tag costs, also one that was never counted.  Short paragraphs of an article that is
@@ -58,30 +61,47 @@ _KNOWN = INLINE | RAW | VOID | ASIDE | ARTICLE | frozenset(
     "figcaption address details summary fieldset center".split())
 
 
+def named_aside(name: str, attributes: str, inside: bool) -> bool:
+    """Whether an element's class, role or id marks something else than the article.
+
+    Within an article, an id is a link target; only that of a div counts.
+    """
+    if name in ARTICLE or name in ("html", "body") or not _ASIDE_WORD.search(attributes):
+        return False
+    kinds = ("class", "role") if inside and name != "div" else ("class", "role", "id")
+    return any(_ASIDE_NAME.fullmatch(x) for m in _ATTRIBUTE.finditer(attributes) if m[1].lower() in kinds
+               for x in (m[2] or m[3] or m[4] or "").split())
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(tag, text, in an article, set aside) in page order; one of tag and text is empty.
 
-    End tags start with a slash.
+    End tags start with a slash.  A form or an element set aside by its name counts after all if it holds
+    the page's main element or first article.
     """
     at, size = 0, len(page)
-    open_: list[tuple[str, bool, bool]] = []
+    found: list[tuple[str, str, bool, int]] = []
+    open_: list[tuple[str, bool, int]] = []
     depth: Counter = Counter()
+    # regions: 0 is the page, 1 all that is always set aside, others may turn out to hold the article
+    asides, parents = [False, True], [0, 0]
+    article_seen = False
     while at < size:
         m = _TOKEN.match(page, at)
         at = m.end()
         name = (m[2] or "").lower()
-        inside, aside = open_[-1][1:] if open_ else (False, False)
+        inside, region = open_[-1][1:] if open_ else (False, 0)
         if not name:
             if m[0][0] != "<" or m[0] == "<":
-                yield "", m[0], inside, aside
+                found.append(("", m[0], inside, region))
         elif m[1]:
             if depth[name]:
                 left = depth[name] - 1
                 while depth[name] > left:
                     depth[open_.pop()[0]] -= 1
-            yield "/" + name, "", inside, aside
+            found.append(("/" + name, "", inside, region))
         else:
-            yield name, "", inside, aside
+            found.append((name, "", inside, region))
             if name in VOID or m[3].endswith("/"):
                 continue
             if name in RAW:
@@ -90,10 +110,25 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 continue
             while open_ and open_[-1][0] in CLOSES.get(name, ()):
                 depth[open_.pop()[0]] -= 1
-            inside, aside = open_[-1][1:] if open_ else (False, False)
+            inside, region = open_[-1][1:] if open_ else (False, 0)
             depth[name] += 1
-            open_.append((name, inside or name in ARTICLE,
-                          aside or name in ASIDE or bool(m[3] and name not in ("html", "body") and _ASIDE_NAMES.search(m[3]))))
+            if name in ARTICLE and region != 1 and (name == "main" or not article_seen):
+                article_seen = article_seen or name == "article"
+                outer = region
+                while asides[outer]:
+                    asides[outer] = False
+                    outer = parents[outer]
+            elif name in ASIDE and name != "form":
+                region = 1
+            elif region != 1 and (name == "form" or m[3] and named_aside(name, m[3], inside)):
+                asides.append(True)
+                parents.append(region)
+                region = len(asides) - 1
+            open_.append((name, inside or name in ARTICLE, region))
+    for i in range(2, len(asides)):
+        asides[i] = asides[i] or asides[parents[i]]
+    for tag, text, inside, region in found:
+        yield tag, text, inside, asides[region]
 
 
 def _plain(tag: str) -> str:
