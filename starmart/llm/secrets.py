@@ -2,7 +2,7 @@
 
 Strong kinds (an assignment to a secret-like name, an access key id, a long
 hex run) are reported wherever they occur.  Weak parts - a bare high-entropy
-string, an account name, a service endpoint - say little alone.  They are
+string, also over many lines, an account name, a service endpoint - say little alone.  They are
 reported only when complementary parts stand close together: a bare string
 next to an access key id, an account name or an endpoint, and an account name
 or endpoint next to a bare string or a strong finding.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starmart.session import checkpoint_root
 
@@ -23,14 +24,20 @@ from starmart.session import checkpoint_root
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
           r"""([A-Za-z0-9+/_.=-]+)""")
 STRONG = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{12,}", "hex": r"[0-9a-f]{32,}"}
-#: Weak parts: bare keys mixing cases and digits, account names, endpoints.
+_MIXED = r"(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
+_NEXT_LINE = r"""[\x20\t"'\\]*+\r?\n[\x20\t"']*+"""
+_LINE_ENDS = r"""={0,2}+(?=[\x20\t"'\\]*+(?:[\r\n;,)]|\z))"""
+#: Weak parts: bare keys mixing cases and digits, account names, endpoints.  A key goes on over
+#: lines that hold nothing else; its last line may be short.
 WEAK = {
-    "bare": r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{24,}={0,2}",
+    "bare": (rf"(?<![A-Za-z0-9+/=]){_MIXED}[A-Za-z0-9+/]{{24,}}+={{0,2}}+"
+             rf"(?:{_NEXT_LINE}[A-Za-z0-9+/]{{24,}}+{_LINE_ENDS})*+"
+             rf"(?:{_NEXT_LINE}(?:{_MIXED}[A-Za-z0-9+/]++|[A-Za-z0-9+/]++(?==|\s*+-----END)){_LINE_ENDS})?+"),
     "account": r"""(?i:client_?id|account_?id|user_?name|user|login)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""",
     "endpoint": r"""(?i:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]{4,}""",
 }
 MIN_SECRET = 8
-#: Parts whose starts are at most so many code points apart belong together.
+#: Parts with at most so many code points between them belong together.
 REACH = 200
 #: What must stand near a weak part for it to be reported.
 PARTNERS = {
@@ -99,11 +106,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  reach: int = REACH) -> DataFrame:
     """One row per row of ``docs``: its id, ``strong`` and ``linked`` span arrays.
 
-    The texts are read once.  Weak parts are then joined with their partners by
-    interval: positions fall into cells ``reach`` wide, each cell keeps the
-    first and last position of every kind, and a part looks into its own cell
-    and both neighbours.  So no pairs of parts are formed, however many one
-    text holds.
+    The texts are read once.  The parts of each text are then sorted by position, and
+    every weak part looks at the last end of a partner before it and the first start of
+    one after it.  So no pairs of parts are formed, however many one text holds.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     checkpoint_root(docs.sparkSession)
@@ -114,24 +119,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ).checkpoint()
 
     key = ["id", "content"]
-    cell = F.floor(F.col("start") / reach)
     placed = (parts.where(F.size("weak") > 0).dropDuplicates(key)
-              .select(*key, F.explode(F.concat("strong", "weak")).alias("s"))
-              .select(*key, "s.*").withColumn("cell", cell))
-    ends = (placed.groupBy(*key, "cell", "kind")
-            .agg(F.min("start").alias("first"), F.max("start").alias("last"))
-            .select(*key, F.col("kind").alias("partner"), "first", "last",
-                    F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1))
-                    .alias("cell")))
-    fits = F.lit(False)
+              .select(*key, F.explode(F.concat("strong", "weak")).alias("s")).select(*key, "s.*"))
+    text_parts = Window.partitionBy(*key)
+    before = text_parts.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    after = text_parts.orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    near = F.lit(False)
     for kind, partners in PARTNERS.items():
-        fits = fits | ((F.col("w.kind") == kind) & F.col("p.partner").isin(*partners))
-    near = ((F.abs(F.col("w.start") - F.col("p.first")) <= reach)
-            | (F.abs(F.col("w.start") - F.col("p.last")) <= reach))
-    weak = placed.where(F.col("kind").isin(*WEAK))
-    same = [F.col(f"w.{c}").eqNullSafe(F.col(f"p.{c}")) for c in (*key, "cell")]
-    linked = (weak.alias("w").join(ends.alias("p"), [*same, fits, near], "left_semi")
-              .groupBy(*key)
+        fits = F.col("kind").isin(*partners)
+        last_end = F.max(F.when(fits, F.col("end"))).over(before)
+        next_start = F.min(F.when(fits, F.col("start"))).over(after)
+        near = near | ((F.col("kind") == kind) & (
+            F.coalesce(F.col("start") - last_end <= reach, F.lit(False))
+            | F.coalesce(next_start - F.col("end") <= reach, F.lit(False))))
+    linked = (placed.withColumn("near", near).where("near").groupBy(*key)
               .agg(F.collect_list(F.struct("start", "end", "kind")).alias("linked")))
     none = F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>")
     on = [F.col(f"d.{c}").eqNullSafe(F.col(f"l.{c}")) for c in key]
