@@ -124,8 +124,14 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The mix as documents: each row as often as it is taken, to the nearest whole number."""
-    taken = mix(docs, id_col, text_col).where("size > 0").withColumn("copies", F.round(F.col("taken") / F.col("size")))
+    """The mix as documents: each row as often as it is taken.
+
+    A part that is taken becomes a whole copy by a seeded draw, with the part's size as its chance.
+    So documents of every length keep their expected share, also those longer than a shard's quota.
+    """
+    chance = F.pmod(F.xxhash64(F.lit("copies"), F.lit(SEED), F.col(id_col), "content"), F.lit(1 << 30)) / (1 << 30)
+    taken = mix(docs, id_col, text_col).where("size > 0").withColumn(
+        "copies", F.floor(F.col("taken") / F.col("size") + chance))
     plan = (taken.groupBy(F.col(id_col).alias("key_id"), F.col("content").alias("key_content"))
             .agg(F.sum("copies").cast("long").alias("copies"), F.count("*").alias("n")).where("copies > 0"))
     own = F.floor((F.col("copies") + F.col("n") - F.col("nth")) / F.col("n")).cast("int")
