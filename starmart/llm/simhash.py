@@ -132,15 +132,18 @@ def group_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataF
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words_in_shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """Per row its id, ``content``, ``fingerprint`` and ``component_id``, the smallest id it reaches."""
+    """Per row its id, ``content``, ``fingerprint``, ``component_id`` and ``root``.
+
+    ``component_id`` is the smallest id the row reaches, ``root`` a fingerprint that names its component.
+    """
     checkpoint_root(docs.sparkSession)
     rows = fingerprints(docs, id_col, text_col, words_in_shingle).checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")).checkpoint()
     groups = group_fingerprints(prints, distance).withColumnRenamed("node", "fingerprint")
     rooted = prints.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select(id_col, "content", "fingerprint", "component_id")
+    named = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return rows.join(named, "fingerprint").select(id_col, "content", "fingerprint", "component_id", "root")
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
@@ -156,9 +159,9 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     component stays.
     """
     found = near_duplicates(docs, id_col, text_col)
-    first = Window.partitionBy("component_id", "component_fp").orderBy("content")
+    first = Window.partitionBy("component_id", "component_root").orderBy("content")
     chosen = (found.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-              .withColumn("component_fp", F.when(F.col(id_col).isNull(), F.col("fingerprint")))
+              .withColumn("component_root", F.when(F.col(id_col).isNull(), F.col("root")))
               .dropDuplicates([id_col, "content"])
               .withColumn("n", F.row_number().over(first)).where("n = 1")
               .select(F.col(id_col).alias("key_id"), F.col("content").alias("key_content")))
