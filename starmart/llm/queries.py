@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import (bpe, cotraining, language, mixing, neighbours, ppm, rules, secrets, simhash,
-                          webpage)
+from starmart.llm import (bpe, cotraining, language, mixing, neighbours, ppm, resampling, rules, secrets,
+                          simhash, webpage)
 from starmart.sources.tables import read_table
 
 
@@ -60,3 +60,8 @@ def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     return mixing.mix_report(read_table(spark, source_dir, "documents"))
+
+
+def target_like_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    return resampling.resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.rows import summed_counts
+
 BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -61,19 +63,15 @@ def measures(text: str) -> tuple[int, int, int, int, int]:
 
 
 def count_buckets(texts: DataFrame) -> np.ndarray:
-    """N-grams of all texts by bucket.  Tasks send sums, so the caller gets one number per bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-grams of all texts by bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         totals = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 totals += np.bincount(buckets(text.as_py() or ""), minlength=BUCKETS)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(totals[used])], ["bucket", "n"])
+        yield totals
 
-    sums = texts.mapInArrow(run, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS)
-    counts[sums["bucket"]] = sums["n"]
-    return counts
+    return summed_counts(texts, run, BUCKETS)
 
 
 def learn_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
