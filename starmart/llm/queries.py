@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import (bpe, cotraining, language, mixing, neighbours, ppm, resampling, rules, secrets,
+from starmart.llm import (bpe, cotraining, language, minhash, mixing, neighbours, ppm, resampling, rules, secrets,
                           simhash, webpage)
 from starmart.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def target_like_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A tenth of the documents, drawn for their likeness to the benchmark texts."""
     return resampling.resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def edited_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited copy and of the next document."""
+    return minhash.edit_report(read_table(spark, source_dir, "documents"))
