@@ -1,6 +1,5 @@
 """MinHash fingerprints against a plain version in Python, and their estimates against true similarities."""
 
-import hashlib
 import random
 import re
 
@@ -43,32 +42,20 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
 
 
-def test_edit_report(spark):
+def test_fingerprints_and_estimates(spark):
     draw = random.Random(4)
-    rows = [(3 * i, " ".join(f"w{draw.randint(0, 9999)}" for _ in range(draw.choice([1, 4, 6, 60, 400, 900])))) for i in range(60)]
-    # odd rows: no text, no words, one word, white space of all kinds, characters of several bytes, an equal neighbour
-    rows += [(1001, None), (1002, ""), (1003, " \n\t "), (1004, "one"), (1005, "é\x0bü ß 日本語 a\tb  c d"), (1006, rows[5][1]), (1007, rows[5][1])]
-    df = spark.createDataFrame([(k, t, 1, "x", 2) for k, t in rows], "doc_id long, text string, at int, content string, id int")
-    got = {r.doc_id: r for r in minhash.edit_report(df.repartition(7)).collect()}
-    assert len(got) == len(rows)
-    for i, (key, text) in enumerate(rows):
-        text, after, r = text or "", rows[(i + 1) % len(rows)][1] or "", got[key]
-        cut = len(text) // 4
-        edited = text[:len(text) - cut] + after[:cut]
-        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert (r.fingerprint, r.edited_fingerprint) == (plain_fingerprint(text), plain_fingerprint(edited))
-        for other, found in ((edited, r.near_edited), (after, r.near_next)):
-            a, b = shingles(text), shingles(other)
-            assert 0 <= found <= 1 and abs(found - len(a & b) / len(a | b)) < 0.25
-    assert got[1006].near_next == 1
-
-
-def test_repeated_and_missing_rows(spark):
-    twice = [(5, "a b c d e f g h"), (5, "a b c d e f g h"), (5, "other"), (None, "no id")]
-    df = spark.createDataFrame(twice, "doc_id long, text string")
-    got = [tuple(r) for r in minhash.edit_report(df).collect()]
-    assert len(got) == 4 and len(set(got)) == 3
-    alone, = minhash.edit_report(df.where("text = 'other'")).collect()
-    assert alone.near_next == 1 and alone.n_chars == 5
-    assert minhash.edit_report(df.limit(0)).collect() == []
-    assert minhash.fingerprints(df.where(F.col("doc_id").isNull())).first().fingerprint == plain_fingerprint("no id")
+    texts = [" ".join(f"w{draw.randint(0, 9999)}" for _ in range(draw.choice([1, 4, 6, 60, 400, 900]))) for _ in range(60)]
+    # odd rows: no text, no words, one word, white space of all kinds, characters of several bytes
+    texts += [None, "", " \n\t ", "one", "é\x0bü ß 日本語 a\tb  c d"]
+    edited = [(t or "")[:len(t or "") * 3 // 4] + " and another end" for t in texts]
+    rows = [(5, t, e, "x") for t, e in zip(texts, edited)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, edited string, fingerprint string")
+    one, other = (minhash.fingerprint(F.col(c)) for c in ("text", "edited"))
+    got = df.select("text", "edited", minhash.as_text(one).alias("own"), minhash.likeness(one, other).alias("near"),
+                    minhash.likeness(one, one).alias("same")).collect()
+    for r in got:
+        a, b = shingles(r.text), shingles(r.edited)
+        assert r.own == plain_fingerprint(r.text)
+        assert r.same == 1 and 0 <= r.near <= 1 and abs(r.near - len(a & b) / len(a | b)) < 0.25
+    assert sorted(r.fingerprint for r in minhash.fingerprints(df).collect()) == sorted(r.own for r in got)
+    assert minhash.fingerprints(df.limit(0)).collect() == []
