@@ -9,6 +9,7 @@ from starmart.functions.text import (
     listener_id,
     os_family,
     parse_user_id,
+    simple_lower,
     state_code,
 )
 from starmart.functions.time import (

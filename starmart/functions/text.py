@@ -13,7 +13,7 @@ def _col(c) -> Column:
 def parse_user_id(user_id) -> Column:
     """Log ``userId`` text to an int: digits only, anything else (``''``, ``'n/a'``) is NULL."""
     c = _col(user_id)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))  # unlike $, \z takes no line break before it
 
 
 def listener_id(user_id) -> Column:
@@ -30,7 +30,15 @@ def byte_length(c) -> Column:
 def state_code(location) -> Column:
     """Text after the last ``', '`` of a ``City, ST`` location, NULL when there is none."""
     c = _col(location)
-    return F.when(F.instr(c, ", ") > 0, F.regexp_extract(c, r"^.*, (.*)$", 1))
+    return F.when(F.instr(c, ", ") > 0, F.substring_index(c, ", ", -1))
+
+
+def simple_lower(text) -> Column:
+    """Lower case with one character for each, whatever stands beside it.
+
+    Java's own mapping turns ``İ`` into two characters and a last ``Σ`` into ``ς``.
+    """
+    return F.lower(F.translate(_col(text), "İΣ", "iσ"))
 
 
 # Operating-system families and the userAgent fragment that names each one,

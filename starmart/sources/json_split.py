@@ -5,9 +5,10 @@ another, or as objects run together (``}{``), never inside an array.  Spark's
 JSON reader returns only the first object of such a file, so bodies are split
 with a regular expression over objects: a brace, then any run of
 non-brace, non-quote characters or complete string literals, then the closing
-brace, with objects nested up to 120 levels deep inside.  Braces and escaped
+brace, with objects nested a few levels deep inside.  Braces and escaped
 quotes inside strings therefore never split.  The
-quantifiers are possessive, so matching is linear and never backtracks.
+quantifiers are possessive, so matching is linear and never backtracks.  Bodies
+that nest deeper are rare; their braces are counted one by one.
 
 A body is well formed when it is nothing but such objects and white space;
 anything else (a file cut off inside an object, stray text) marks the whole
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def object_pattern(depth: int = 120) -> str:
+def object_pattern(depth: int = 8) -> str:
     """A JSON object whose members nest objects at most ``depth`` levels deep.
 
     Java regular expressions cannot recurse, so the pattern is unrolled: each
@@ -42,13 +43,34 @@ OBJECT_PATTERN = object_pattern()
 BODY_PATTERN = r"^\s*+(?:" + OBJECT_PATTERN + r"\s*+)*+$"
 
 
-def is_well_formed(body: Column) -> Column:
-    return body.rlike(BODY_PATTERN)
+# Strings, single braces, other text, and a quote that nothing closes.
+_PIECE = _STRING + r"""|[{}]|[^{}"]++|\""""
+
+
+def _counted_texts(body: Column) -> Column:
+    """Object texts of a body by counting braces, at any depth; NULL when it is not well formed."""
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"),
+                     F.array().cast("array<string>").alias("found"), F.lit(True).alias("ok"))
+
+    def step(now: Column, piece: Column) -> Column:
+        depth = now["depth"] + F.when(piece == "{", 1).when(piece == "}", -1).otherwise(0)
+        text = F.concat(now["text"], piece)
+        ends = (piece == "}") & (depth == 0)
+        outside = (now["depth"] == 0) & (piece != "{")
+        return F.struct(
+            depth.alias("depth"), F.when(ends | outside, F.lit("")).otherwise(text).alias("text"),
+            F.when(ends, F.array_append(now["found"], text)).otherwise(now["found"]).alias("found"),
+            (now["ok"] & (piece != '"') & ~(outside & ~piece.rlike(r"^\s*+$"))).alias("ok"))
+
+    return F.aggregate(F.regexp_extract_all(body, F.lit(_PIECE), F.lit(0)), start, step,
+                       lambda end: F.when(end["ok"] & (end["depth"] == 0), end["found"]))
 
 
 def object_texts(body: Column) -> Column:
-    """Array of the object texts of a body, in file order."""
-    return F.regexp_extract_all(body, F.lit(OBJECT_PATTERN), 0)
+    """Array of the object texts of a body, in file order; NULL when it is not well formed."""
+    closed = F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
+    return (F.when(body.rlike(BODY_PATTERN), F.regexp_extract_all(body, F.lit(OBJECT_PATTERN), 0))
+            .when(closed, _counted_texts(body)))
 
 
 def split_bodies(files: DataFrame, path_col: str = "file_path",
@@ -59,8 +81,7 @@ def split_bodies(files: DataFrame, path_col: str = "file_path",
     """
     body = F.col(body_col)
     return (
-        files.where(is_well_formed(body))
-        .select(F.col(path_col).alias("file_path"),
+        files.select(F.col(path_col).alias("file_path"),
                 F.posexplode(object_texts(body)).alias("record_index", "record"))
         .withColumn("record_index", F.col("record_index").cast("int"))
     )

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.constraints import REASONS, with_reasons
 from starmart.operators.identity import next_identity, with_identity
-from starmart.session import fresh_database_name
+from starmart.session import checkpoint_root, fresh_database_name
 from starmart.spec import ALL_SPECS, TableSpec
 
 
@@ -116,6 +117,7 @@ class Warehouse:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.length_unit = length_unit
         self._empty: set[str] = set()
+        self._made: set[str] = set()  # version folders of this object's own writes
         # The database lives under the shared root too, not the default warehouse folder.
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
 
@@ -131,7 +133,9 @@ class Warehouse:
         return f"{self.root}/_current/{name}"
 
     def _new_location(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        location = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        self._made.add(location)
+        return location
 
     def location(self, spec: TableSpec) -> str | None:
         """Folder of the table's current version; None when absent or dropped."""
@@ -258,10 +262,9 @@ class Warehouse:
                     .sortWithinPartitions(spec.sort_key))
         return df
 
-    def _write_checked(self, spec: TableSpec, df: DataFrame, overwrite: bool,
-                       reasons: str | None = None, detail: str | None = None,
-                       columns: list[str] | None = None) -> WriteResult:
-        self.create(spec)
+    def _checked_rows(self, spec: TableSpec, df: DataFrame, start: int, reasons: str | None = None,
+                      detail: str | None = None, columns: list[str] | None = None) -> DataFrame:
+        """Rows as the writer table stores them, laid out, with what is wrong with each; ids begin at ``start``."""
         side = tuple(c for c in (reasons, detail) if c)
         checked = with_reasons(self._conform(df, spec, side, columns), spec, self.length_unit)
         if reasons:
@@ -272,42 +275,88 @@ class Warehouse:
                       else F.lit(None).cast("string"))
         laid_out = self._laid_out(checked.withColumn("detail", detail_col), spec)
         if spec.identity:  # after the shuffle, so that a task that runs again can't repeat another's ids
-            fresh = overwrite or spec.name in self._empty
-            start = 0 if fresh else next_identity(
-                self.spark.table(self.qualified(self._writer_name(spec))), spec.identity)
             laid_out = with_identity(laid_out, spec.identity, start)
         data = [c.name for c in spec.columns if c.name not in spec.partition_by]
-        rows = laid_out.select(
+        return laid_out.select(
             *data, REASONS, "detail", (F.size(REASONS) == 0).alias("valid"), *spec.partition_by)
+
+    def _store_version(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Write rows to a new version folder, then make it the table's current one."""
+        target = self._new_location(spec.name)
+        staging = f"{spec.name}__v{uuid.uuid4().hex[:8]}"
+        make_folder(self.spark, target)
+        staged = TableSpec(staging, spec.columns, spec.primary_key, spec.identity,
+                           spec.dist_key, spec.sort_key, spec.partition_by)
+        self.spark.sql(self._writer_ddl(staged, target))
+        rows.write.insertInto(self.qualified(self._writer_name(staged)))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(self._writer_name(staged))}")
+        self._register(spec, target)
+        write_small_text(self.spark, self._pointer(spec.name), target)
+
+    def _refresh(self, spec: TableSpec) -> None:
+        self._empty.discard(spec.name)
+        for name in (spec.name, self._writer_name(spec)):
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+
+    def _next_identity(self, spec: TableSpec) -> int:
+        if not spec.identity or spec.name in self._empty:
+            return 0
+        return next_identity(self.stored(spec), spec.identity)
+
+    def _write_checked(self, spec: TableSpec, df: DataFrame, overwrite: bool,
+                       reasons: str | None = None, detail: str | None = None,
+                       columns: list[str] | None = None) -> WriteResult:
+        self.create(spec)
+        rows = self._checked_rows(spec, df, 0 if overwrite else self._next_identity(spec), reasons, detail, columns)
         before = (0, 0) if (overwrite or spec.name in self._empty) else self._tally(spec)
         if overwrite:
-            target = self._new_location(spec.name)
-            staging = f"{spec.name}__v{uuid.uuid4().hex[:8]}"
-            make_folder(self.spark, target)
-            staged = TableSpec(staging, spec.columns, spec.primary_key, spec.identity,
-                               spec.dist_key, spec.sort_key, spec.partition_by)
-            self.spark.sql(self._writer_ddl(staged, target))
-            rows.write.insertInto(self.qualified(self._writer_name(staged)))
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(self._writer_name(staged))}")
-            self._register(spec, target)
-            write_small_text(self.spark, self._pointer(spec.name), target)
+            self._store_version(spec, rows)
         else:
             rows.write.insertInto(self.qualified(self._writer_name(spec)))
-        self._empty.discard(spec.name)
-        for name in (spec.name, self._writer_name(spec)):
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        self._refresh(spec)
         ok, bad = self._tally(spec)
         return WriteResult(spec.name, ok - before[0], bad - before[1])
 
+    def stored(self, spec: TableSpec) -> DataFrame:
+        """Every stored row of the table, those set aside included, with ``reasons``, ``detail`` and ``valid``."""
+        return self.spark.table(self.qualified(self._writer_name(spec)))
+
+    def rewrite(self, spec: TableSpec, change: Callable[[DataFrame], DataFrame], added: DataFrame | None = None,
+                columns: list[str] | None = None) -> None:
+        """Store the table anew after ``change`` of its ``stored`` rows; rows that stay keep their ids.
+
+        ``added`` rows are checked as in an append.  Both take effect together, when
+        the pointer moves to the new version.
+        """
+        rows = change(self.stored(spec)).select(*self.stored(spec).columns)
+        if added is not None:
+            checkpoint_root(self.spark)
+            # ids are settled before the layout's shuffle
+            rows = rows.unionByName(self._checked_rows(spec, added, self._next_identity(spec), columns=columns).checkpoint())
+        self._store_version(spec, self._laid_out(rows, spec))
+        self._refresh(spec)
+
+    def remove_earlier_versions(self, spec: TableSpec) -> list[str]:
+        """Delete the replaced versions that this object wrote; returns the folders of others that remain.
+
+        Nobody may read those versions any more.  Folders of earlier sessions are left to
+        the owner of the storage.
+        """
+        current, folder = self.location(spec), f"{self.root}/{spec.name}"
+        for path in [p for p in self._made if p.startswith(f"{folder}/") and p != current]:
+            fs, p = _jpath(self.spark, path)
+            fs.delete(p, True)
+            self._made.discard(path)
+        return [f"{folder}/{name}" for name in list_names(self.spark, folder) if f"{folder}/{name}" != current]
+
     def _tally(self, spec: TableSpec) -> tuple[int, int]:
         """Stored rows kept and set aside; Parquet answers the counts from file footers.
 
         Counting the written data (not observing the write) keeps the session
         free of observation state, and assumes one writer per table at a time.
         """
-        writer = self.spark.table(self.qualified(self._writer_name(spec)))
         counts = {r["valid"]: r["n"] for r in
-                  writer.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
+                  self.stored(spec).groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
         return int(counts.get(True, 0)), int(counts.get(False, 0))
 
     def append(self, spec: TableSpec, df: DataFrame, reasons: str | None = None,

@@ -9,7 +9,7 @@ from starmart.plans import jobs
 from starmart.session import fresh_folder
 from starmart.sources.json_load import Mapping, line_outcome, parse_outcome, problems_of
 from starmart.sources.json_split import read_raw_files, split_bodies
-from starmart.spec import ARTISTS, STAGING_SONGS, USERS
+from starmart.spec import ARTISTS, STAGING_EVENTS, STAGING_SONGS, USERS
 from starmart.warehouse import Warehouse
 
 
@@ -88,3 +88,27 @@ def test_a_hot_key_is_written_by_several_tasks(spark):
     stored = wh.table(ARTISTS)
     assert stored.count() == 60_000
     assert stored.where("artist_id = 'hot'").select(F.input_file_name()).distinct().count() > 1
+
+
+def test_deeply_nested_records_load(spark):
+    """500 levels, braces in strings on the way, and neighbours in the same file; broken bodies stay out."""
+    deep = '{"artist":"A","x":' + '{"a":["}{\\"",' * 499 + "1" + "]}" * 499 + "}"
+    plain = '{"artist":"B"}'
+    bodies = {"good": f"{plain}\n{deep}\n {plain}{deep}", "cut": deep[:-1], "stray": f"{deep} x {plain}", "closed": f"{deep}}}",
+              "open": f'{deep}"{plain}'}
+    files = spark.createDataFrame(list(bodies.items()), "file_path string, body string")
+    mapping = Mapping.by_names(STAGING_EVENTS)
+    got = parse_outcome(files, mapping).select("file_path", "record_index", "artist", "problems").collect()
+    good = sorted((r.record_index, r.artist) for r in got if r.file_path == "good")
+    assert good == [(0, "B"), (1, "A"), (2, "B"), (3, "A")]
+    assert sorted((r.file_path, r.problems[0].problem) for r in got if r.problems) == [(k, "truncated") for k in sorted(bodies) if k != "good"]
+
+
+def test_two_records_on_a_line_set_their_file_aside(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"artist":"A"}\n{"artist":"B"}{"artist":"C"}\n')
+    (tmp_path / "b.json").write_text('{"artist":"D"}\n\n{"artist":"E"}')
+    got = line_outcome(spark, str(tmp_path), Mapping.by_names(STAGING_EVENTS)).collect()
+    assert sorted((r.file_path[-6:], r.record_index, r.artist, [p.problem for p in r.problems]) for r in got if r.artist) == [
+        ("b.json", 0, "D", []), ("b.json", 1, "E", [])]
+    aside, = [r for r in got if not r.artist]
+    assert aside.file_path.endswith("a.json") and aside.problems[0].problem == "truncated"
