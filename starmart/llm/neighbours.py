@@ -1,15 +1,17 @@
 """Approximate nearest neighbours by largest inner product.
 
 A tree of k-means clusters is fitted on a bounded sample; every vector then belongs
-to one leaf.  A query walks the tree best bin first: a priority queue holds the
-branches seen so far, nearest first, and leaves are visited until enough of them are
-seen.  How many are enough is measured: for a few queries the true neighbours are found by
-brute force over all rows, and visits widen until the wanted share of them lies in
-visited leaves.
+to one leaf, and leaves that lie side by side in the tree make up blocks of about ``BLOCK`` vectors.
+A query walks the tree best bin first: a priority queue holds the branches seen so far, nearest
+first.  Every leaf it reaches opens that leaf's block, until the open blocks hold enough vectors.
+How many are enough is measured: for some queries the true neighbours are found by
+brute force over all rows, and the walk widens until the wanted share of them lies in open
+blocks.  Those queries are drawn twice, from all and from different leaves, so that rare vectors
+are served as well as common ones.
 
 Vectors get one more component that makes their norms equal, so the nearest by
-distance is the largest by inner product.  Leaves with many vectors or visitors are split
-into blocks, and each block ranks its own candidates.
+distance is the largest by inner product.  Queries travel in crowds, once per block; a block
+with very many visitors is compared by several tasks.
 
 Vectors that are NULL, zero, of another length than most, or hold NULL or
 non-finite components take no part.  A repeated query id is asked once.
@@ -24,14 +26,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from starmart.session import checkpoint_root
 
 SAMPLE = 30_000
 BRANCHES = 12
 LEAF = 200
-BLOCK = 1_000
+BLOCK = 4_000
+#: Queries that travel together, and most crowds that one task compares with a block.
+CROWD, CROWDS = 500, 40
 RECALL = 0.97
 TRIALS = 100
 
@@ -99,19 +102,73 @@ def _lifted(vectors: np.ndarray, top: float) -> np.ndarray:
     return np.hstack([vectors, rest[:, None]])
 
 
-def _best(queries, query_ids, vectors, ids, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best candidates of each query: query ids, vector ids, scores; ties go to the smaller id."""
-    order = np.argsort(ids, kind="stable")
-    vectors, ids, out = vectors[order], ids[order], []
-    for at in range(0, len(queries), 256):
-        scores = np.einsum("qd,vd->qv", queries[at:at + 256], vectors)
-        scores[query_ids[at:at + 256, None] == ids[None, :]] = -np.inf
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        found = np.take_along_axis(scores, top, axis=1)
-        out.append((np.repeat(query_ids[at:at + 256], top.shape[1]), ids[top].ravel(), found.ravel()))
-    q, v, s = (np.concatenate([x[i] for x in out]) for i in range(3)) if out else (np.empty(0, int),) * 3
-    there = s > -np.inf if len(s) else slice(None)
-    return q[there], v[there], s[there]
+def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+          k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the k best vectors per query, best first, ties by id; -inf where there are fewer.
+
+    A fast product finds who may be among the best; their scores are then summed one by one, so that equal
+    vectors get equal scores.
+    """
+    best = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+    rough = queries @ vectors.T
+    rough[query_ids[:, None] == ids[None, :]] = -np.inf
+    slack = 1e-9 * np.sqrt((queries ** 2).sum(axis=1) * (vectors ** 2).sum(axis=1).max(initial=0))
+    least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), -np.inf)
+    for i, row in enumerate(rough):
+        near = np.flatnonzero((row >= least[i] - slack[i]) & (row > -np.inf))
+        scores = np.einsum("d,vd->v", queries[i], vectors[near])
+        order = np.lexsort((ids[near], -scores))[:k]
+        best[0][i, :len(order)], best[1][i, :len(order)] = ids[near][order], scores[order]
+    return best
+
+
+def _packed(array: np.ndarray) -> bytes:
+    return np.ascontiguousarray(array).tobytes()
+
+
+def _compared(asked: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """``query_id``, ``rank``, ``id`` and ``score`` of the k best vectors in the blocks that queries ask for.
+
+    ``asked`` has a row per ``crowd`` and ``block`` with the packed ids and vectors of the queries.
+    """
+    sizes = asked.groupBy("block").agg(F.ceil(F.count("*") / CROWDS).alias("parts"))
+    left = asked.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64("crowd"), "parts"))
+    right = placed.select("block", "id", "v").join(sizes, "block").select(
+        "block", "id", "v", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+
+    def compare(asking: pa.Table, there: pa.Table) -> pa.Table:
+        rows = []
+        if asking.num_rows and there.num_rows:
+            vectors, ids = _matrix(there["v"]), there["id"].to_numpy()
+            for crowd, own, points in zip(*(asking[c].to_pylist() for c in ("crowd", "ids", "vectors"))):
+                own = np.frombuffer(own, np.int64)
+                found = _best(np.frombuffer(points).reshape(len(own), -1), own, vectors, ids, k)
+                rows.append({"crowd": crowd, "ids": _packed(own), "found": _packed(found[0]), "scores": _packed(found[1])})
+        return pa.Table.from_pylist(rows, found_as)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for b in batches:
+            for own, found, scores in zip(*(b[c].to_pylist() for c in ("ids", "found", "scores"))):
+                for q, f, s in zip(np.frombuffer(own, np.int64).tolist(), np.frombuffer(found, np.int64).reshape(-1, k),
+                                   np.frombuffer(scores).reshape(-1, k)):
+                    if q in best:
+                        f, s = np.concatenate([best[q][0], f]), np.concatenate([best[q][1], s])
+                        order = np.lexsort((f, -s))[:k]
+                        f, s = f[order], s[order]
+                    best[q] = f, s
+        if best:
+            found, scores = (np.stack(x) for x in zip(*best.values()))
+            there = scores > -np.inf
+            rank = np.broadcast_to(np.arange(1, k + 1, dtype=np.int32), there.shape)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (np.repeat([*best], there.sum(axis=1)), rank[there], found[there], scores[there])],
+                ["query_id", "rank", "id", "score"])
+
+    found_as = pa.schema({"crowd": pa.int64(), "ids": pa.binary(), "found": pa.binary(), "scores": pa.binary()})
+    found = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(
+        compare, "crowd long, ids binary, found binary, scores binary")
+    return found.groupBy("crowd").applyInArrow(merge, "query_id long, rank int, id long, score double")
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
@@ -145,66 +202,98 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
             leaf = tree.leaves(_lifted(_matrix(b["v"]), top)) if b.num_rows else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays([b["id"], b["v"], b["asks"], pa.array(leaf)], ["id", "v", "asks", "leaf"])
 
-    placed = rows.select("id", "v", "asks").mapInArrow(
+    homes = rows.select("id", "v", "asks").mapInArrow(
         place, "id long, v array<double>, asks boolean, leaf int").checkpoint()
+    # one row per leaf of a tree that the sample bounds
+    blocks = Blocks(tree, {r.leaf: r.n for r in homes.groupBy("leaf").agg(F.count("*").alias("n")).collect()})
+    plan = spark.createDataFrame([(leaf, *span) for leaf, span in blocks.of.items()], "leaf int, first long, pieces long")
+    placed = homes.join(plan, "leaf").select(
+        "id", "v", "asks", "leaf", (F.col("first") + F.pmod(F.xxhash64("id"), "pieces")).alias("block")).checkpoint()
     queries = placed.where("asks").dropDuplicates(["id"])
-    trials = drawn(TRIALS, queries, queries.count(), 2)
-    if not trials:
+    count = queries.count()
+    if not count:
         return empty
-    visits = _enough_leaves(placed, tree, np.array([r.id for r in trials]), np.array([r.v for r in trials]), k, recall)
+    one_per_leaf = queries.groupBy("leaf").agg(F.min("id").alias("id"), F.min_by("v", "id").alias("v"))
+    trials = [drawn(TRIALS, queries, count, 2), drawn(TRIALS, one_per_leaf, len(blocks.of), 3)]
+    enough = _enough_vectors(placed, blocks, trials, k, recall)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            points = np.hstack([_matrix(b["v"]), np.zeros((b.num_rows, 1))]) if b.num_rows else []
-            seen = [[leaf for _, leaf in zip(range(visits), tree.visit(p))] for p in points]
-            yield pa.RecordBatch.from_arrays([b["id"], b["v"], pa.array(seen, pa.list_(pa.int32()))], ["id", "v", "leaves"])
-
-    asked = queries.select("id", "v").mapInArrow(walk, "id long, v array<double>, leaves array<int>").select(
-        "id", "v", F.explode("leaves").alias("leaf")).checkpoint()
-    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(
-        asked.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("crowds")), "leaf")
-
-    def spread(frame: DataFrame, own: str, other: str, own_n: str, other_n: str) -> DataFrame:
-        return frame.join(sizes, "leaf").select(
-            "leaf", "id", "v", F.pmod(F.xxhash64("id"), own_n).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_n) - 1)).alias(other))
-
-    keys = ["leaf", "block", "crowd"]
-    left = spread(asked, "crowd", "block", "crowds", "blocks").groupBy(*keys)
-    right = spread(placed, "block", "crowd", "blocks", "crowds").groupBy(*keys)
-
-    def compare(asking: pa.Table, there: pa.Table) -> pa.Table:
-        found = (np.empty(0, int), np.empty(0, int), np.empty(0))
-        if asking.num_rows and there.num_rows:
-            found = _best(_matrix(asking["v"]), asking["id"].to_numpy(), _matrix(there["v"]), there["id"].to_numpy(), k)
-        return pa.table({"query_id": pa.array(found[0], pa.int64()), id_col: pa.array(found[1], pa.int64()),
-                         "score": pa.array(found[2], pa.float64())})
-
-    found = left.cogroup(right).applyInArrow(compare, f"query_id long, {id_col} long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", id_col, "score")
-
-
-def _enough_leaves(placed: DataFrame, tree: Tree, ids: np.ndarray, points: np.ndarray, k: int, recall: float) -> int:
-    """The fewest visits that reach ``recall`` for queries whose true neighbours are known."""
-    def brute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for at in range(0, b.num_rows, CROWD):
+                crowd = b.slice(at, CROWD)
+                ids, points, asked = crowd["id"].to_numpy(), _matrix(crowd["v"]), {}
+                for i, point in enumerate(points):
+                    for block, _ in blocks.opened(point, enough):
+                        asked.setdefault(block, []).append(i)
+                yield from _asking(asked, ids, points)
+
+    asked = queries.select("id", "v").repartition(-(-count // (4 * CROWD))).mapInArrow(walk, _ASKED).checkpoint()
+    return _compared(asked, placed, k).withColumnRenamed("id", id_col)
+
+
+_ASKED = "block long, crowd long, ids binary, vectors binary"
+
+
+def _asking(asked: dict[int, list[int]], ids: np.ndarray, points: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for block, who in asked.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block]), pa.array([int(ids[0])]), pa.array([_packed(ids[who])]), pa.array([_packed(points[who])])],
+            ["block", "crowd", "ids", "vectors"])
+
+
+class Blocks:
+    """Leaves side by side in the tree, joined to blocks of about equal size; a large leaf is cut into several.
+
+    ``of`` has each leaf's first block and its number of blocks.
+    """
+
+    def __init__(self, tree: Tree, sizes: dict[int, int]):
+        self.tree, self.of, self.sizes = tree, {}, [0]
+        for leaf in sorted(sizes):  # nodes are numbered from left to right
+            pieces = -(-sizes[leaf] // BLOCK)
+            if self.sizes[-1] and self.sizes[-1] + sizes[leaf] > BLOCK:
+                self.sizes.append(0)
+            self.of[leaf] = len(self.sizes) - 1, pieces
+            self.sizes[-1] += sizes[leaf] // pieces
+            self.sizes += [sizes[leaf] // pieces] * (pieces - 1)
+
+    def opened(self, point: np.ndarray, enough: float) -> Iterator[tuple[int, int]]:
+        """Blocks in the order a query opens them, each with the number of vectors seen by then."""
+        seen, open_ = 0, set()
+        for leaf in self.tree.visit(np.append(point, 0.0)):
+            first, pieces = self.of.get(leaf, (0, 0))
+            new = [b for b in range(first, first + pieces) if b not in open_]
+            seen += sum(self.sizes[b] for b in new)
+            open_.update(new)
+            yield from ((b, seen) for b in new)
+            if seen >= enough or len(open_) == len(self.sizes):
+                return
+
+
+def _enough_vectors(placed: DataFrame, blocks: Blocks, trials: list[list], k: int, recall: float) -> int:
+    """The fewest vectors to see that reach ``recall``, for queries whose true neighbours are known.
+
+    ``trials`` are queries drawn from all, then queries drawn from different leaves; both must reach it.
+    """
+    vectors = {r.id: r.v for group in trials for r in group}
+    ids, points = np.array([*vectors]), np.array([*vectors.values()])
+
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            if b.num_rows:
-                row = np.arange(b.num_rows)
-                own = b["id"].to_numpy()
-                q, v, s = _best(points, np.full(len(points), -1), _matrix(b["v"]), row, k + 1)
-                asking = np.repeat(np.arange(len(points)), len(q) // len(points))
-                keep = own[v] != ids[asking]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[keep]) for x in (asking, own[v], s, b["leaf"].to_numpy()[v])], ["q", "id", "score", "leaf"])
-
-    best = Window.partitionBy("q").orderBy(F.desc("score"), "id")
-    true = placed.mapInArrow(brute, "q long, id long, score double, leaf int").withColumn(
-        "rank", F.row_number().over(best)).where(F.col("rank") <= k).select("q", "leaf").collect()
-    orders = [{leaf: i for i, leaf in enumerate(tree.visit(np.append(p, 0.0)))} for p in points]
-    needed = sorted(orders[r.q][r.leaf] + 1 for r in true)
-    return needed[min(len(needed) - 1, int(recall * len(needed)))] if needed else 1
+            yield from _asking(dict.fromkeys(b["block"].to_pylist(), list(range(len(ids)))), ids, points)
+
+    true = _compared(placed.select("block").distinct().mapInArrow(ask_all, _ASKED), placed, k)
+    lies = true.join(placed.select("id", "block"), "id").select("query_id", "block").collect()
+    orders = {q: dict(blocks.opened(p, float("inf"))) for q, p in zip(ids.tolist(), points)}
+    needed: dict[int, list[int]] = {}
+    for r in lies:
+        needed.setdefault(r.query_id, []).append(orders[r.query_id][r.block])
+    most = k + 1  # the query itself may be among those seen
+    for group in trials:
+        seen = sorted(n for r in group for n in needed.get(r.id, []))
+        if seen:
+            most = max(most, seen[min(len(seen) - 1, int(recall * len(seen)))])
+    return most
 
 
 def neighbour_report(embeddings: DataFrame) -> DataFrame:
