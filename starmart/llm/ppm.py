@@ -40,6 +40,10 @@ CHUNK_BYTES = 24_000_000
 #: Bytes whose grams are held as arrays at a time, and what a text counts for besides its own.
 SLICE_BYTES = 2_000_000
 _TEXT_BYTES = 64
+#: Grams that a task gathers before it merges them with those it has.
+BUFFER_GRAMS = 1_000_000
+#: Rows that a task sends at a time.
+_ROWS = 100_000
 #: Different grams whose chances one task finds at a time, about.
 PART_GRAMS = 200_000
 #: Grams up to this length are few enough for every task to hold.
@@ -183,13 +187,19 @@ def text_scores(texts: pa.Array | pa.ChunkedArray, grams: np.ndarray, costs: np.
 
 
 def _summed(rows: pa.Table) -> pa.Table:
-    return rows.group_by(["chunk", "word"]).aggregate([("n", "sum")]).rename_columns(["chunk", "word", "n"])
+    return rows.group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Different grams and their sums."""
-    grams, which = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-    return grams, np.bincount(which, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
+    """Different grams, sorted, and their sums."""
+    grams = np.concatenate([g for g, _ in parts])
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    if not len(first):
+        return grams, grams
+    sums = np.add.reduceat(np.concatenate([n for _, n in parts])[order], first)
+    return grams[first], sums
 
 
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -202,36 +212,33 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     chunks = -(-size // CHUNK_BYTES) or 1
     placed = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), trains.alias("trains"),
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).alias("chunk")).repartition(chunks, "chunk")
+        F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int").alias("chunk")).repartitionById(chunks, "chunk")
 
     def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, list[pa.Table]] = {}
-        grams: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for b in batches:
-            text, words = _split(b["text"])
-            rows = pa.table({"chunk": b["chunk"].take(pa.array(text)), "word": words,
-                             "n": b["trains"].cast(pa.int64()).take(pa.array(text))})
-            for chunk in b["chunk"].unique().to_pylist():
-                seen.setdefault(chunk, []).append(_summed(rows.filter(pc.equal(rows["chunk"], chunk))))
-                found = grams.setdefault(chunk, [])
-                for learned in (True, False):
-                    chosen = pc.and_(pc.equal(b["chunk"], chunk), pc.equal(b["trains"], learned))
-                    for _, part in _slices(b["text"].filter(chosen)):
-                        gram, n = np.unique(list_grams(part)[1], return_counts=True)
-                        found.append((gram, n * learned))
-                if sum(len(g) for g, _ in found[1:]) > 4_000_000:
-                    grams[chunk] = [_merged(found)]
-        for parts in seen.values():
-            for b in _summed(pa.concat_tables(parts)).to_batches(max_chunksize=100_000):
-                yield pa.RecordBatch.from_arrays([b["chunk"], b["word"], pa.nulls(len(b), pa.int64()), b["n"]], names)
-        for chunk, found in grams.items():
-            gram, n = _merged(found)
-            rows = pa.table([pa.array(np.full(len(gram), chunk)), pa.nulls(len(gram), pa.binary()), pa.array(gram),
-                             pa.array(n)], names)
-            yield from rows.to_batches(max_chunksize=100_000)
+        chunk, words = None, pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
+        grams, recent = (np.empty(0, np.int64),) * 2, []
+        for b in batches:  # a task has one chunk
+            chunk = b["chunk"][0] if b.num_rows else chunk
+            text, found = _split(b["text"])
+            words = _summed(pa.concat_tables([words, _summed(pa.table(
+                {"word": found, "n": b["trains"].cast(pa.int64()).take(pa.array(text))}))]))
+            for learned in (True, False):
+                for _, part in _slices(b["text"].filter(pc.equal(b["trains"], learned))):
+                    gram, n = np.unique(list_grams(part)[1], return_counts=True)
+                    recent.append((gram, n * learned))
+                    if sum(len(g) for g, _ in recent) > BUFFER_GRAMS:
+                        grams, recent = _merged([grams, *recent]), []
+        grams = _merged([grams, *recent])
+        for at in range(0, words.num_rows, _ROWS):
+            part = words.slice(at, _ROWS).combine_chunks()
+            n = part.num_rows
+            yield from pa.table([pa.repeat(chunk, n), part["word"], pa.nulls(n, pa.int64()), part["n"]], names).to_batches()
+        for at in range(0, len(grams[0]), _ROWS):
+            gram, seen = (pa.array(column[at:at + _ROWS]) for column in grams)
+            yield pa.RecordBatch.from_arrays([pa.repeat(chunk, len(gram)), pa.nulls(len(gram), pa.binary()), gram, seen], names)
 
     names = ["chunk", "word", "gram", "n"]
-    listed_as = "chunk bigint, word binary, gram bigint, n bigint"
+    listed_as = "chunk int, word binary, gram bigint, n bigint"
     folder = fresh_folder(spark, "words")
     placed.mapInArrow(list_parts, listed_as).write.parquet(f"{folder}/listed")
     listed = spark.read.schema(listed_as).parquet(f"{folder}/listed")
@@ -246,8 +253,11 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
         grams.select("chunk", "gram").join(costs, "gram"), allowMissingColumns=True)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        nodes = right.filter(pc.is_valid(right["gram"])).select(["gram", "cost"]).sort_by("gram")
-        right = right.filter(pc.is_valid(right["word"])).select(["word", "known"])
+        is_gram = pc.is_valid(right["gram"])
+        gram, cost = (right[c].filter(is_gram).to_numpy() for c in ("gram", "cost"))
+        right = right.select(["word", "known"]).filter(pc.invert(is_gram))
+        order = np.argsort(gram)
+        gram, cost = gram[order], cost[order]
         text, words = _split(left["text"])
         ids = pc.index_in(words, right["word"].combine_chunks()).to_numpy()
         pairs, times = np.unique(text * max(1, right.num_rows) + ids, return_counts=True)
@@ -258,7 +268,7 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
             "id": left["id"], "n_tokens": pa.array(np.bincount(text, times).astype(np.int64)),
             "n_known": pa.array(np.bincount(text, times * (known > 0)).astype(np.int64)),
             "base_score": pa.array(np.bincount(text, times * base)),
-            "score": pa.array(text_scores(left["text"], nodes["gram"].to_numpy(), nodes["cost"].to_numpy()))})
+            "score": pa.array(text_scores(left["text"], gram, cost))})
 
     kind = placed.schema["id"].dataType.simpleString()
     scored = placed.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInArrow(
