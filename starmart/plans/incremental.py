@@ -31,17 +31,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators.identity import next_identity
 from starmart.plans import star
+from starmart.plans.jobs import load_staging_events_into, load_staging_songs_into, load_star_into
 from starmart.session import fresh_folder
 from starmart.sources.json_load import (Mapping, parse_outcome, persisted, problems_of,
                                         read_path_list)
-from starmart.sources.tables import read_table
-from starmart.spec import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from starmart.sources.tables import read_table, staged_songs_view
+from starmart.spec import ARTISTS, SONGPLAYS, SONGS, SPECS_BY_NAME, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from starmart.warehouse import Warehouse, list_names, path_exists, write_small_text
 
 CATALOGUE_BATCH = "0000-00-00-catalogue"
+_LEDGER = T.StructType([T.StructField("file_path", T.StringType())])
 
 
 def batch_of(path_col: str = "file_path") -> F.Column:
@@ -72,41 +75,45 @@ class IncrementalLoad:
         names = list_names(self.spark, f"{self.root}/_commits")
         return {n.replace("@", "/") for n in names if "@" in n and not n.startswith(".") and not n.endswith(".tmp")}
 
-    def _visible(self, path: str, extra: set[str] = frozenset()) -> DataFrame | None:
-        """Rows of ``path`` (partitioned by batch and attempt) from committed attempts only.
-
-        ``extra`` adds attempts being processed right now.
-        """
-        keys = sorted(self.committed() | extra)
-        if not keys or not path_exists(self.spark, path):
-            return None
-        df = self.spark.read.parquet(path)
+    def _stored(self, name: str) -> DataFrame:
+        """Everything written under ``name``, with its ``batch`` and ``attempt``; empty when nothing was."""
+        columns = _LEDGER if name == "ledger" else SPECS_BY_NAME[name].schema
+        schema = T.StructType([*columns, T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())])
+        path = f"{self.root}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _visible(self, name: str) -> DataFrame:
+        """Rows from committed attempts only."""
         # Only partition columns are tested, so the filter prunes folders.
-        return df.where(F.concat_ws("/", "batch", "attempt").isin(keys)).drop("batch", "attempt")
+        return self._stored(name).where(F.concat_ws("/", "batch", "attempt").isin(sorted(self.committed()))).drop("batch", "attempt")
+
+    def _of_attempt(self, spec, attempt: str) -> DataFrame:
+        return self._stored(spec.name).where(F.col("attempt") == attempt).drop("batch", "attempt", spec.identity)
 
-    def staged_events(self) -> DataFrame | None:
-        return self._visible(f"{self.root}/staging_events")
+    def staged_events(self) -> DataFrame:
+        return self._visible("staging_events")
 
-    def staged_songs(self) -> DataFrame | None:
-        return self._visible(f"{self.root}/staging_songs")
+    def staged_songs(self) -> DataFrame:
+        return self._visible("staging_songs")
 
-    def loaded_paths(self) -> DataFrame | None:
-        return self._visible(f"{self.root}/ledger")
+    def loaded_paths(self) -> DataFrame:
+        return self._visible("ledger")
 
     # ---- a group of batches ------------------------------------------------
-    def _stage(self, files: DataFrame, mapping: Mapping, spec, folder: str, attempt: str,
-               batch: F.Column) -> None:
+    def _stage(self, files: DataFrame, mapping: Mapping, spec, attempt: str, batch: F.Column) -> None:
         """Parse ``files`` into staging rows of this attempt; ``batch`` derives from the path."""
         outcome = persisted(parse_outcome(files, mapping).withColumn("batch", batch))
         try:
-            (problems_of(outcome).withColumn("batch", batch)
+            (problems_of(outcome).withColumn("batch", batch).withColumn("attempt", F.lit(attempt))
              .write.mode("append").parquet(f"{self.root}/quarantine/{spec.name}"))
             rows = outcome.where(F.size("problems") == 0)
-            start = next_identity(self._visible(folder), spec.identity)
+            start = next_identity(self._stored(spec.name), spec.identity)
             ident = F.monotonically_increasing_id() + F.lit(start)
             (rows.select(ident.alias(spec.identity), *spec.data_columns, "batch")
              .withColumn("attempt", F.lit(attempt))
-             .write.mode("append").partitionBy("batch", "attempt").parquet(folder))
+             .write.mode("append").partitionBy("batch", "attempt").parquet(f"{self.root}/{spec.name}"))
         finally:
             outcome.unpersist()
 
@@ -134,33 +141,24 @@ class IncrementalLoad:
                     catalogue: bool) -> None:
         """Stage the not yet loaded ``files`` of ``batches`` and merge them into the star."""
         attempt = uuid.uuid4().hex[:12]
-        loaded = self.loaded_paths()
-        if loaded is not None:
-            files = files.join(loaded.select("file_path"), "file_path", "left_anti")
+        files = files.join(self.loaded_paths(), "file_path", "left_anti")
         # No cache of the raw bodies: the ledger reads only the path column,
         # and the parse reads the bodies once.
         if not files.isEmpty():
             (files.select("file_path", "batch").withColumn("attempt", F.lit(attempt))
              .write.mode("append").partitionBy("batch", "attempt")
              .parquet(f"{self.root}/ledger"))
-            current = {f"{b}/{attempt}" for b in batches}
             if catalogue:
-                self._stage(files, mapping, STAGING_SONGS, f"{self.root}/staging_songs", attempt,
-                            F.lit(CATALOGUE_BATCH))
-                songs = self._visible(f"{self.root}/staging_songs", current)
-                songs = songs.drop(STAGING_SONGS.identity)
+                self._stage(files, mapping, STAGING_SONGS, attempt, F.lit(CATALOGUE_BATCH))
+                songs = self._of_attempt(STAGING_SONGS, attempt)
                 self._merge(SONGS, star.song_candidates(songs))
                 self._merge(ARTISTS, star.artist_candidates(songs))
-                staged = self.staged_events()
-                if staged is not None:  # earlier plays may match songs that came later
-                    staged = staged.drop(STAGING_EVENTS.identity)
-                    self._merge(SONGPLAYS, star.songplay_candidates(staged, songs), time_bounded=True)
+                # earlier plays may match songs that came later
+                events = self.staged_events().drop(STAGING_EVENTS.identity)
+                self._merge(SONGPLAYS, star.songplay_candidates(events, songs), time_bounded=True)
             else:
-                folder = f"{self.root}/staging_events"
-                self._stage(files, mapping, STAGING_EVENTS, folder, attempt, batch_of())
-                staged = (self.spark.read.parquet(folder)
-                          .where((F.col("attempt") == attempt) & F.col("batch").isin(batches))
-                          .drop("batch", "attempt", STAGING_EVENTS.identity))
+                self._stage(files, mapping, STAGING_EVENTS, attempt, batch_of())
+                staged = self._of_attempt(STAGING_EVENTS, attempt)
                 songs = self.staged_songs().drop(STAGING_SONGS.identity)
                 self._merge(SONGPLAYS, star.songplay_candidates(staged, songs), time_bounded=True)
                 self._merge(USERS, star.user_candidates(staged))
@@ -181,7 +179,7 @@ class IncrementalLoad:
         loaded = self.loaded_paths()
 
         def new(files: DataFrame) -> DataFrame:
-            return files if loaded is None else files.join(loaded.select("file_path"), "file_path", "left_anti")
+            return files.join(loaded, "file_path", "left_anti")
 
         if not new(song_files).isEmpty():
             self.run_batches([CATALOGUE_BATCH], song_files.withColumn("batch", F.lit(CATALOGUE_BATCH)),
@@ -200,7 +198,7 @@ class IncrementalLoad:
         counts = []
         for name, df in (("staging_events", self.staged_events()),
                          ("staging_songs", self.staged_songs())):
-            counts.append((name, 0 if df is None else df.count()))
+            counts.append((name, df.count()))
         for spec in (SONGPLAYS, USERS, SONGS, ARTISTS, TIME):
             counts.append((spec.name, self.wh.count(spec) if self.wh.exists(spec) else 0))
         return counts
@@ -214,3 +212,30 @@ def incremental_log_load(spark: SparkSession, source_dir: str, root: str | None
              read_table(spark, source_dir, "log_jsonpaths"),
              read_table(spark, source_dir, "song_files"), max_batches)
     return spark.createDataFrame(load.row_counts(), "table_name string, row_count bigint")
+
+
+def backfill_catalogue(wh: Warehouse, song_files: DataFrame) -> DataFrame:
+    """Stage new catalogue files and add what they bring to songplays, songs and artists; returns the new facts.
+
+    Plays staged earlier are matched with the new songs alone, and only rows the tables lack
+    are added, so files that come again add nothing.
+    """
+    wh.create(STAGING_SONGS)
+    start = {spec: next_identity(wh.stored(spec), spec.identity) for spec in (STAGING_SONGS, SONGPLAYS)}
+    load_staging_songs_into(wh, song_files)
+    songs = wh.table(STAGING_SONGS).where(F.col(STAGING_SONGS.identity) >= start[STAGING_SONGS]).drop(STAGING_SONGS.identity)
+    events = wh.table(STAGING_EVENTS).drop(STAGING_EVENTS.identity)
+    for spec in (SONGPLAYS, SONGS, ARTISTS):
+        wh.create(spec)
+        held = wh.stored(spec).select(*spec.data_columns)
+        wh.append(spec, star.STAR_BUILDERS[spec.name](events, songs).select(*spec.data_columns).subtract(held))
+    return wh.table(SONGPLAYS).where(F.col(SONGPLAYS.identity) >= start[SONGPLAYS])
+
+
+def new_catalogue_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The facts that the raw catalogue files add to a star built from the raw log and the landed catalogue."""
+    wh = Warehouse(spark, fresh_folder(spark, "backfill"))
+    load_staging_events_into(wh, read_table(spark, source_dir, "log_files"), read_table(spark, source_dir, "log_jsonpaths"))
+    load_star_into(wh, wh.table(STAGING_EVENTS).drop(STAGING_EVENTS.identity),
+                   staged_songs_view(read_table(spark, source_dir, "song_records")), tables=("songplays", "songs", "artists"))
+    return backfill_catalogue(wh, read_table(spark, source_dir, "song_files"))
