@@ -13,6 +13,8 @@ if the model's forecast had been seen after it ``TRUST`` times before.
 A gram is a byte behind its full context.  Its chance is the same wherever it stands, so it is
 found once per different gram.  The grams are a table that grows with the corpus; no task holds
 all of it.  Texts are grouped into chunks, and each chunk fetches the grams and words it holds.
+Grams and words are dealt over as many parts as there are chunks, and travel compressed: one row per chunk
+and part.  So do the texts of a chunk.
 
 A NULL or empty text has one token, its end.  Without training texts every byte costs the
 same.  Repeated rows are each scored, and each counts in training.
@@ -21,12 +23,14 @@ same.  Repeated rows are each scored, and each counts in training.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
 from starmart.llm.rows import remainder
 from starmart.session import fresh_folder
@@ -42,8 +46,8 @@ SLICE_BYTES = 2_000_000
 _TEXT_BYTES = 64
 #: Grams that a task gathers before it merges them with those it has.
 BUFFER_GRAMS = 1_000_000
-#: Rows that a task sends at a time.
-_ROWS = 100_000
+#: Odd, so that its multiples spread numbers evenly over their upper bits.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Different grams whose chances one task finds at a time, about.
 PART_GRAMS = 200_000
 #: Grams up to this length are few enough for every task to hold.
@@ -62,6 +66,68 @@ def list_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return text, grams[np.arange(len(text)) + text * (ORDER - 1)]
 
 
+def packed(grams: np.ndarray) -> bytes:
+    """Sorted grams as their differences, all lowest bytes first, then all second ones: these compress well."""
+    return compress(np.diff(grams, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(decompress(data), np.uint8).reshape(8, -1).T).view("<i8").ravel())
+
+
+def numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """All numbers of compressed arrays, in the order of the rows."""
+    return np.frombuffer(b"".join(decompress(v.as_py()) for v in column), kind)
+
+
+def packed_rows(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked_rows(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.Table]]:
+    """A chunk's packed rows, some ``SLICE_BYTES`` at a time, each with the chunk's number."""
+    chunk, rows, size = None, [], 0
+    for b in batches:
+        for chunk, texts in zip(b["chunk"], b["texts"]):
+            rows.append(unpacked_rows(texts.as_py()))
+            size += rows[-1].nbytes
+            if size > SLICE_BYTES:
+                yield chunk, pa.concat_tables(rows)
+                rows, size = [], 0
+    if rows:
+        yield chunk, pa.concat_tables(rows)
+
+
+def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
+    """The part each gram is dealt to, by a hash of the whole gram."""
+    return ((grams.astype(np.uint64) * _SPREAD >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+def by_part(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings equal parts together and keeps it within them, and where each part starts and ends."""
+    order = np.argsort(part, kind="stable")
+    return order, np.flatnonzero(np.diff(part[order], prepend=-1, append=-1)) if len(part) else np.zeros(1, np.int64)
+
+
+def joined(words: pa.Array, edges: np.ndarray) -> pa.Array:
+    """The words between two edges as one compressed value, with spaces between."""
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), words), b" ")
+    return pa.array([compress(t.as_py()) for t in texts], pa.binary())
+
+
+def separated(rows: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """All words of such values, and the edges."""
+    lists = pc.split_pattern(pa.array([decompress(r.as_py()) for r in rows], pa.binary()), b" ")
+    return lists.flatten(), np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy()))).astype(np.int64)
+
+
 def _find(table: np.ndarray, values: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """What the columns hold for values of a sorted table; 0 for others."""
     if not len(table):
@@ -116,8 +182,8 @@ def gram_costs(grams: np.ndarray, known: np.ndarray, short: np.ndarray, short_kn
     return cost
 
 
-def _score_grams(grams: DataFrame) -> DataFrame:
-    """``gram`` and ``cost`` for every (gram, known) row."""
+def _score_grams(grams: DataFrame, dealt: int) -> DataFrame:
+    """``gram``, ``cost`` and the ``part`` out of ``dealt`` for every (gram, known) row."""
     cut = F.col("gram").bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
     short = grams.where("known > 0").groupBy(cut.alias("gram")).agg(F.sum("known").alias("known")).toPandas()
     short_grams, short_known = short["gram"].to_numpy(np.int64), short["known"].to_numpy(np.int64)
@@ -126,9 +192,11 @@ def _score_grams(grams: DataFrame) -> DataFrame:
 
     def run(rows: pa.Table) -> pa.Table:
         costs = gram_costs(rows["gram"].to_numpy(), rows["known"].to_numpy(), short_grams, short_known)
-        return pa.table({"gram": rows["gram"], "cost": pa.array(costs)})
+        return pa.table({"part": pa.array(part_of(rows["gram"].to_numpy(), dealt)), "gram": rows["gram"],
+                         "cost": pa.array(costs)})
 
-    return grams.groupBy(F.pmod(F.xxhash64(shared), F.lit(parts))).applyInArrow(run, "gram bigint, cost double")
+    return grams.groupBy(F.pmod(F.xxhash64(shared), F.lit(parts))).applyInArrow(
+        run, "part bigint, gram bigint, cost double")
 
 
 def adapted(text: np.ndarray, costs: np.ndarray, times: np.ndarray, trust: float = TRUST) -> np.ndarray:
@@ -210,15 +278,27 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     chunks = -(-size // CHUNK_BYTES) or 1
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            order, edges = by_part(b["chunk"].to_numpy())
+            rows = b.take(pa.array(order))
+            for start, end in zip(edges, edges[1:]):
+                part = rows.slice(start, end - start)
+                yield pa.RecordBatch.from_arrays(
+                    [part["chunk"][:1], pa.array([packed_rows(part.select(["id", "text", "trains"]))], pa.binary())],
+                    ["chunk", "texts"])
+
     placed = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), trains.alias("trains"),
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int").alias("chunk")).repartitionById(chunks, "chunk")
+        F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int").alias("chunk")).mapInArrow(
+        pack, "chunk int, texts binary")
 
     def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, words = None, pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
+        words = pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
         grams, recent = (np.empty(0, np.int64),) * 2, []
-        for b in batches:  # a task has one chunk
-            chunk = b["chunk"][0] if b.num_rows else chunk
+        for chunk, b in gathered(batches):  # a task has one chunk
             text, found = _split(b["text"])
             words = _summed(pa.concat_tables([words, _summed(pa.table(
                 {"word": found, "n": b["trains"].cast(pa.int64()).take(pa.array(text))}))]))
@@ -229,40 +309,80 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
                     if sum(len(g) for g, _ in recent) > BUFFER_GRAMS:
                         grams, recent = _merged([grams, *recent]), []
         grams = _merged([grams, *recent])
-        for at in range(0, words.num_rows, _ROWS):
-            part = words.slice(at, _ROWS).combine_chunks()
-            n = part.num_rows
-            yield from pa.table([pa.repeat(chunk, n), part["word"], pa.nulls(n, pa.int64()), part["n"]], names).to_batches()
-        for at in range(0, len(grams[0]), _ROWS):
-            gram, seen = (pa.array(column[at:at + _ROWS]) for column in grams)
-            yield pa.RecordBatch.from_arrays([pa.repeat(chunk, len(gram)), pa.nulls(len(gram), pa.binary()), gram, seen], names)
-
-    names = ["chunk", "word", "gram", "n"]
-    listed_as = "chunk int, word binary, gram bigint, n bigint"
+        words = words.combine_chunks()
+        order, edges = by_part(np.fromiter(map(crc32, words["word"].to_pylist()), np.int64, words.num_rows) % chunks)
+        counts = words["n"].to_numpy()[order].astype("<i8")
+        texts = joined(pa.concat_arrays([pa.array([], pa.binary()), *words["word"].take(pa.array(order)).chunks]), edges)
+        for start, end, text in zip(edges, edges[1:], texts):
+            part = crc32(words["word"][order[start]].as_py()) % chunks
+            yield pa.RecordBatch.from_pylist([{
+                "chunk": chunk.as_py(), "part": part, "words": text.as_py(), "counts": compress(counts[start:end].tobytes())}], schema)
+        order, edges = by_part(part_of(grams[0], chunks))
+        gram, counts = grams[0][order], grams[1][order].astype("<i8")
+        for start, end in zip(edges, edges[1:]):
+            yield pa.RecordBatch.from_pylist([{
+                "chunk": chunk.as_py(), "part": int(part_of(gram[start:start + 1], chunks)[0]),
+                "grams": packed(gram[start:end]), "counts": compress(counts[start:end].tobytes())}], schema)
+
+    schema = pa.schema([("chunk", pa.int32()), ("part", pa.int64()), ("words", pa.binary()), ("grams", pa.binary()),
+                        ("counts", pa.binary())])
+    listed_as = "chunk int, part bigint, words binary, grams binary, counts binary"
     folder = fresh_folder(spark, "words")
-    placed.mapInArrow(list_parts, listed_as).write.parquet(f"{folder}/listed")
+    placed.repartitionById(chunks, "chunk").mapInArrow(list_parts, listed_as).write.parquet(f"{folder}/listed")
     listed = spark.read.schema(listed_as).parquet(f"{folder}/listed")
-    words, grams = listed.where("gram is null"), listed.where("gram is not null")
-    words.groupBy("word").agg(F.sum("n").alias("known")).write.parquet(f"{folder}/known")
-    known = spark.read.schema("word binary, known bigint").parquet(f"{folder}/known")
-    learned = known.agg(F.sum("known"), F.count_if(F.col("known") > 0)).first()
+    words, grams = listed.where("words is not null"), listed.where("grams is not null")
+
+    def add_words(rows: pa.Table) -> pa.Table:
+        found, edges = separated(rows["words"])
+        found = found.dictionary_encode()
+        ids = found.indices.to_numpy()
+        seen = np.bincount(ids, numbers(rows["counts"], "<i8"))
+        known, others = seen[ids].astype("<i8"), [0] * (rows.num_rows - 1)
+        return pa.table({
+            "chunk": rows["chunk"], "words": rows["words"],
+            "known": pa.array([compress(known[a:b].tobytes()) for a, b in zip(edges, edges[1:])], pa.binary()),
+            "tokens": pa.array([int(seen.sum()), *others]), "kinds": pa.array([int((seen > 0).sum()), *others])})
+
+    known_as = "chunk int, words binary, known binary, tokens bigint, kinds bigint"
+    words.select("part", "chunk", "words", "counts").groupBy("part").applyInArrow(
+        add_words, known_as).write.parquet(f"{folder}/known")
+    known = spark.read.schema(known_as).parquet(f"{folder}/known")
+    learned = known.agg(F.sum("tokens"), F.sum("kinds")).first()
     tokens, kinds = learned[0] or 0, learned[1] or 0
-    grams.groupBy("gram").agg(F.sum("n").alias("known")).write.parquet(f"{folder}/grams")
-    costs = _score_grams(spark.read.schema("gram bigint, known bigint").parquet(f"{folder}/grams"))
-    needed = words.select("chunk", "word").join(known, "word").unionByName(
-        grams.select("chunk", "gram").join(costs, "gram"), allowMissingColumns=True)
+
+    def add(rows: pa.Table) -> pa.Table:
+        gram, n = _merged([(unpacked(g.as_py()), np.frombuffer(decompress(c.as_py()), "<i8"))
+                           for g, c in zip(rows["grams"], rows["counts"])])
+        return pa.table({"gram": pa.array(gram), "known": pa.array(n)})
+
+    def price(rows: pa.Table, costs: pa.Table) -> pa.Table:
+        order = np.argsort(costs["gram"].to_numpy())
+        gram, cost = costs["gram"].to_numpy()[order], costs["cost"].to_numpy()[order]
+        found = [compress(cost[np.searchsorted(gram, unpacked(g.as_py()))].astype("<f8").tobytes()) for g in rows["grams"]]
+        return pa.table({"chunk": rows["chunk"], "grams": rows["grams"], "costs": pa.array(found, pa.binary())})
+
+    grams.select("part", "grams", "counts").groupBy("part").applyInArrow(
+        add, "gram bigint, known bigint").write.parquet(f"{folder}/grams")
+    costs = _score_grams(spark.read.schema("gram bigint, known bigint").parquet(f"{folder}/grams"), chunks)
+    priced = grams.select("part", "chunk", "grams").groupBy("part").cogroup(costs.groupBy("part")).applyInArrow(
+        price, "chunk int, grams binary, costs binary")
+    needed = known.select("chunk", "words", "known").unionByName(priced, allowMissingColumns=True)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        is_gram = pc.is_valid(right["gram"])
-        gram, cost = (right[c].filter(is_gram).to_numpy() for c in ("gram", "cost"))
-        right = right.select(["word", "known"]).filter(pc.invert(is_gram))
+        left = pa.concat_tables([unpacked_rows(t.as_py()) for t in left["texts"]])
+        is_words = pc.is_valid(right["words"])
+        rows, right = right.filter(pc.invert(is_words)), right.filter(is_words)
+        gram = np.concatenate([np.empty(0, np.int64), *(unpacked(g.as_py()) for g in rows["grams"])])
+        cost = numbers(rows["costs"], "<f8")
+        listed = separated(right["words"])[0]
+        seen = numbers(right["known"], "<i8")
         order = np.argsort(gram)
         gram, cost = gram[order], cost[order]
         text, words = _split(left["text"])
-        ids = pc.index_in(words, right["word"].combine_chunks()).to_numpy()
-        pairs, times = np.unique(text * max(1, right.num_rows) + ids, return_counts=True)
-        text, ids = np.divmod(pairs, max(1, right.num_rows))
-        known = right["known"].to_numpy()[ids]
+        ids = pc.index_in(words, listed).to_numpy()
+        pairs, times = np.unique(text * max(1, len(listed)) + ids, return_counts=True)
+        text, ids = np.divmod(pairs, max(1, len(listed)))
+        known = seen[ids]
         base = np.log10((known + 1) / (tokens + kinds + 1))
         return pa.table({
             "id": left["id"], "n_tokens": pa.array(np.bincount(text, times).astype(np.int64)),
@@ -270,7 +390,6 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
             "base_score": pa.array(np.bincount(text, times * base)),
             "score": pa.array(text_scores(left["text"], gram, cost))})
 
-    kind = placed.schema["id"].dataType.simpleString()
     scored = placed.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInArrow(
         score, f"id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
