@@ -40,7 +40,7 @@ ORDER = 5
 TRUST = 30
 #: The end of a text, as a byte that no UTF-8 text can hold; also what stands before its first byte.
 END = b"\xff"
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 #: Bytes whose grams are held as arrays at a time, and what a text counts for besides its own.
 SLICE_BYTES = 2_000_000
 _TEXT_BYTES = 64
