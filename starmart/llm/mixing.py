@@ -136,4 +136,4 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .agg(F.sum("copies").cast("long").alias("copies"), F.count("*").alias("n")).where("copies > 0"))
     own = F.floor((F.col("copies") + F.col("n") - F.col("nth")) / F.col("n")).cast("int")
     return (numbered_matches(docs, plan, id_col, text_col).withColumn("times", own).where("times > 0")
-            .withColumn("again", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns))
+            .withColumn("again", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))

@@ -27,17 +27,17 @@ def remainder(id_col: str, parts: int) -> Column:
 
 
 def numbered_matches(docs: DataFrame, decisions: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows of ``docs`` that have a decision, with its columns and ``nth``.
+    """Rows of ``docs`` that have a decision, whole in ``row``, with the decision's columns and ``nth``.
 
     ``decisions`` has one row per (``key_id``, ``key_content``): an id and the
     ``xxhash64`` of the text.  Rows of ``docs`` that repeat both are numbered from
     1 in ``nth``, so a decision can be spent on some of them.  The texts are
     shuffled once.
     """
-    same = F.col(id_col).eqNullSafe(F.col("key_id")) & (F.col("row_content") == F.col("key_content"))
-    one = Window.partitionBy(F.col(id_col), F.col("row_content")).orderBy(F.lit(1))
-    return (docs.withColumn("row_content", F.xxhash64(text_col)).join(decisions, same)
-            .withColumn("nth", F.row_number().over(one)))
+    same = F.col("row_id").eqNullSafe(F.col("key_id")) & (F.col("row_content") == F.col("key_content"))
+    one = Window.partitionBy("row_id", "row_content").orderBy(F.lit(1))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_content"))
+    return rows.join(decisions, same).withColumn("nth", F.row_number().over(one))
 
 
 def summed_counts(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],

@@ -165,4 +165,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .dropDuplicates([id_col, "content"])
               .withColumn("n", F.row_number().over(first)).where("n = 1")
               .select(F.col(id_col).alias("key_id"), F.col("content").alias("key_content")))
-    return numbered_matches(docs, chosen, id_col, text_col).where("nth = 1").select(*docs.columns)
+    return numbered_matches(docs, chosen, id_col, text_col).where("nth = 1").select("row.*")
