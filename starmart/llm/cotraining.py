@@ -2,30 +2,31 @@
 
 One classifier sees the text, the other what is known about the document: its source,
 language and length.  Both learn from the labelled documents.  Then, in rounds, each labels the
-unlabelled documents it is surest of, and the other learns from these as well.
+unlabelled documents it is surest of, out of all there are, and the other learns from these as well.
 Labelled documents held back from training calibrate both views and weigh them into
 one probability, with which every document is scored.
 
-Training uses a bounded sample, ``MAX_LABELLED`` labelled and as many unlabelled
-documents, drawn by a hash of the id; scoring covers every row.  A NULL text is an empty one,
-a NULL source or language a value of its own.  An id labelled both ways counts by majority, good
+At most ``MAX_LABELLED`` labelled documents, drawn by a hash of the id, are learned from; every round
+looks through all unlabelled ones, and scoring covers every row.  Documents equal in text, source and
+language are looked at once.  A NULL text is an empty one, a NULL source or language a value of its own.  An id labelled both ways counts by majority, good
 at a tie.  When labels are missing or all alike, every document is good.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 MAX_LABELLED = 6_000
 ROUNDS = 3
-#: Share of the unlabelled documents that a view labels in each round, half good and half bad.
-SHARE = 0.1
+#: Good documents, and bad ones, that a view labels in each round at most.
+SUREST = 300
 #: A pseudo-label needs at least this probability.
 SURE = 0.95
 #: Documents below this probability are rejected.
@@ -91,22 +92,19 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 class CoTrained:
     """Two classifiers and the weights that join them."""
 
-    def fit(self, views: list[np.ndarray], labels: np.ndarray) -> CoTrained:
-        """``labels``: 1 good, 0 bad, -1 unlabelled."""
-        known = np.flatnonzero(labels >= 0)
-        back, train = known[::5], np.setdiff1d(known, known[::5])
-        pool = np.flatnonzero(labels < 0)
-        given = [dict(zip(train.tolist(), labels[train].tolist())) for _ in views]
+    def fit(self, views: list[np.ndarray], labels: np.ndarray,
+            surest: Callable[[list[Logistic]], list[tuple[list[np.ndarray], np.ndarray]]]) -> CoTrained:
+        """Learn from labels of 1 (good) and 0 (bad), and from what ``surest`` finds.
+
+        Given both classifiers, it returns for each of them the documents that it labels: their views and labels.
+        """
+        back = np.arange(len(labels)) % 5 == 0
+        given = [[(v[~back], labels[~back])] for v in views]
         for turn in range(ROUNDS + 1):
-            self.models = [Logistic().fit(v[list(g)], np.array(list(g.values()))) for v, g in zip(views, given)]
-            if turn == ROUNDS or not len(pool):
-                break
-            for i, (model, view) in enumerate(zip(self.models, views)):
-                p = _sigmoid(model.margin(view[pool]))
-                order, most = np.argsort(p, kind="stable"), max(1, int(SHARE * len(pool) / 2))
-                sure = [(k, 0) for k in order[:most] if p[k] < 1 - SURE] + [(k, 1) for k in order[-most:] if p[k] > SURE]
-                for k, label in sure:
-                    given[1 - i].setdefault(int(pool[k]), label)
+            self.models = [Logistic().fit(*map(np.concatenate, zip(*g))) for g in given]
+            if turn < ROUNDS:
+                for i, (found, label) in enumerate(surest(self.models)):
+                    given[1 - i].append((found[1 - i], label))
         self.join = Logistic().fit(self._margins([v[back] for v in views]), labels[back])
         return self
 
@@ -130,38 +128,89 @@ def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.stack([text_view(t) for t in texts]), np.stack(meta)]
 
 
+def _views_of(rows: DataFrame, key: str, wanted: set) -> tuple[list, list[np.ndarray]]:
+    """Keys, ascending, and views of the rows that have one of the wanted keys; repeated keys count once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = set(wanted)
+        for batch in batches:
+            at = []
+            for i, k in enumerate(batch["key"].to_pylist()):
+                if k in left:
+                    left.remove(k)
+                    at.append(i)
+            if at:
+                part = batch.take(pa.array(at))
+                yield pa.RecordBatch.from_arrays(
+                    [part["key"], *(pa.array([r.tobytes() for r in v]) for v in _views(part))], ["key", "text", "meta"])
+
+    named = rows.select(F.col(key).alias("key"), "text", "source", "lang")
+    kind = named.schema["key"].dataType.simpleString()
+    found = named.mapInArrow(run, f"key {kind}, text binary, meta binary").groupBy("key").agg(
+        F.min(F.struct("text", "meta")).alias("v")).select("key", "v.*").toPandas().sort_values("key")
+    widths = _TEXT + 8, _META + 17
+    return found["key"].tolist(), [np.frombuffer(b"".join(found[c]), np.float32).reshape(-1, w)
+                                   for c, w in zip(("text", "meta"), widths)]
+
+
+def surest_documents(rows: DataFrame, models: list[Logistic], passed: set[str], taken: set[int], most: int = SUREST) -> DataFrame:
+    """``view``, ``good`` and ``content`` of the ``most`` documents that each classifier is surest are good, and bad.
+
+    ``passed`` holds ids and ``taken`` contents to leave out.  Tasks send at most ``most`` rows for each of
+    the four lists; these are cut in two steps, so no task sees all of them.
+    """
+    least = np.log(SURE / (1 - SURE))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {(view, good): {} for view in range(len(models)) for good in (0, 1)}
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                contents = part["content"].to_pylist()
+                fresh = np.array([i not in passed and c not in taken for i, c in zip(part["id"].to_pylist(), contents)])
+                for view, (model, values) in enumerate(zip(models, _views(part))):
+                    margin = model.margin(values)
+                    for good in (0, 1):
+                        sure = margin if good else -margin
+                        own = best[view, good]
+                        own.update((contents[i], float(sure[i])) for i in np.flatnonzero(fresh & (sure > least)))
+                        if len(own) > most:
+                            best[view, good] = dict(sorted(own.items(), key=lambda x: (-x[1], x[0]))[:most])
+        found = [(view, good, c, s) for (view, good), own in best.items() for c, s in own.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], t) for i, t in enumerate(
+            (pa.int32(), pa.int32(), pa.int64(), pa.float64()))], ["view", "good", "content", "sure"])
+
+    found = rows.mapInArrow(run, "view int, good int, content bigint, sure double").groupBy("view", "good", "content").agg(
+        F.max("sure").alias("sure"))
+    for part in ([F.pmod("content", F.lit(256))], []):
+        place = F.row_number().over(Window.partitionBy("view", "good", *part).orderBy(F.desc("sure"), "content"))
+        found = found.withColumn("place", place).where(F.col("place") <= most).drop("place")
+    return found.drop("sure")
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality", most: int = MAX_LABELLED) -> CoTrained | None:
     """A classifier from the documents with a 0 or 1 in ``labels``; None if labels don't tell documents apart."""
     marks = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(
         F.col(id_col).cast("string").alias("id")).agg((F.avg(label_col) >= 0.5).cast("int").alias("label"))
-    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 24))
     share = min(1.0, most / max(1, marks.count()))
-    known = {r.id: r.label for r in marks.where(turn < share * (1 << 24)).collect()}
-    if len(set(known.values())) < 2:
+    known = {r.id: r.label for r in marks.where(F.pmod(F.xxhash64("id"), F.lit(1 << 24)) < share * (1 << 24)).collect()}
+    rows = _inputs(docs, id_col, text_col).withColumns(
+        {"id": F.col("id").cast("string"), "content": F.xxhash64("text", "source", "lang")})
+    ids, views = _views_of(rows, "id", set(known))
+    marked = np.array([known[i] for i in ids])
+    if min((marked == 0).sum(), (marked == 1).sum()) < 2:
         return None
-    rows = _inputs(docs, id_col, text_col).withColumn("id", F.coalesce(F.col("id").cast("string"), F.lit("")))
-    extra = min(1.0, most / max(1, rows.count()))
-    chosen = rows.withColumn("pool", turn < extra * (1 << 24))
+    taken: set[int] = set()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["id"].to_pylist()
-            label = np.array([known.get(i, -1) for i in ids], np.int32)
-            used = np.flatnonzero((label >= 0) | batch["pool"].to_numpy(zero_copy_only=False))
-            if len(used):
-                part = batch.take(pa.array(used))
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array(label[used]), *(pa.array([r.tobytes() for r in v]) for v in _views(part))],
-                    ["id", "label", "text", "meta"])
+    def surest(models: list[Logistic]) -> list[tuple[list[np.ndarray], np.ndarray]]:
+        chosen = surest_documents(rows, models, set(known), taken).collect()
+        taken.update(r.content for r in chosen)
+        contents, found = _views_of(rows, "content", {r.content for r in chosen})
+        place = {c: i for i, c in enumerate(contents)}
+        own = [sorted((place[r.content], r.good) for r in chosen if r.view == view) for view in range(len(models))]
+        return [([v[[i for i, _ in o]] if o else v[:0] for v in found], np.array([good for _, good in o])) for o in own]
 
-    found = chosen.mapInArrow(run, "id string, label int, text binary, meta binary").toPandas()
-    found = found.drop_duplicates("id").sort_values("id")
-    views = [np.frombuffer(b"".join(found[c]), np.float32).reshape(len(found), -1) for c in ("text", "meta")]
-    marked = found["label"].to_numpy()
-    if min((marked == 0).sum(), (marked == 1).sum()) < 2:
-        return None
-    return CoTrained().fit(views, marked)
+    return CoTrained().fit(views, marked, surest)
 
 
 def classify(docs: DataFrame, model: CoTrained | None, id_col: str = "doc_id", text_col: str = "text",

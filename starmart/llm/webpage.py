@@ -32,6 +32,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that are never part of an article.
 ASIDE = frozenset("nav header footer aside form script style noscript template iframe button select textarea dialog "
                   "menu svg canvas object audio video head title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that mark the article.
 ARTICLE = frozenset(("article", "main"))
 _CELL, _ROW = frozenset(("p", "td", "th")), frozenset(("p", "td", "th", "tr"))
@@ -40,13 +41,25 @@ _TERM = frozenset(("p", "dt", "dd"))
 CLOSES = {"p": frozenset("p"), "li": frozenset(("p", "li")), "dt": _TERM, "dd": _TERM, "td": _CELL, "th": _CELL, "tr": _ROW,
           "thead": _ROW | {"thead", "tbody"}, "tbody": _ROW | {"thead", "tbody"}, "tfoot": _ROW | {"thead", "tbody"},
           "option": frozenset(("option",)), "optgroup": frozenset(("option", "optgroup"))}
-_WORDS = (r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|sidebar|menu|nav\w*|breadcrumbs?|"
-          r"footer|comments?|disqus|share|social|related|newsletter|subscribe|complementary|contentinfo|search")
-_PARTS = r"site|page|area|list|box|bar|block|container|wrapper|widget|section|form|posts?|articles?|links|buttons?|icons|media"
-#: Names in a class, id or role that mark something else than the article, as "ad" or "comment-list" do.
-#: Others that only hold such a word, as "has-sidebar" or "related-work", say nothing.
-_ASIDE_NAME = re.compile(rf"(?:(?:{_PARTS})[-_]+)*(?:{_WORDS})(?:[-_]+(?:{_WORDS}|{_PARTS}))*", re.I)
-_ASIDE_WORD = re.compile(_WORDS, re.I)
+_WORDS = (r"ads?|adsbygoogle|advert\w*|alerts?|pagination|pager|reply|replies|banner|sponsor\w*|promo\w*|"
+          r"cookies?|consent|notices?|popup|modal|sidebar|menu|nav\w*|breadcrumbs?|footer|comments?|disqus|share|social|related|newsletter|subscribe|complementary|contentinfo|search")
+_PARTS = (r"site|page|area|list|box|bar|block|container|wrapper|widget|section|form|posts?|articles?|links|buttons?|icons|media|"
+          r"left|right|top|bottom|slot|unit|item|thread|\d+")
+_HEADERS = r"header|masthead"
+
+
+def _names(words: str) -> re.Pattern:
+    """Names in a class, id or role that mark something else than the article, as "ad" or "comment-list" do.
+
+    Others that only hold such a word, as "has-sidebar" or "related-work", say nothing.
+    """
+    return re.compile(rf"(?:(?:{_PARTS})[-_]+)*(?:{words})(?:[-_]+(?:{words}|{_PARTS}))*", re.I)
+
+
+_ASIDE_NAME = _names(_WORDS)
+#: An article's own header holds its title, so headers are named so only outside of articles.
+_ASIDE_NAME_OUTSIDE = _names(f"{_WORDS}|{_HEADERS}")
+_ASIDE_WORD = re.compile(f"{_WORDS}|{_HEADERS}", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", re.S)
@@ -69,7 +82,8 @@ def named_aside(name: str, attributes: str, inside: bool) -> bool:
     if name in ARTICLE or name in ("html", "body") or not _ASIDE_WORD.search(attributes):
         return False
     kinds = ("class", "role") if inside and name != "div" else ("class", "role", "id")
-    return any(_ASIDE_NAME.fullmatch(x) for m in _ATTRIBUTE.finditer(attributes) if m[1].lower() in kinds
+    names = _ASIDE_NAME if inside or name in HEADINGS else _ASIDE_NAME_OUTSIDE
+    return any(names.fullmatch(x) for m in _ATTRIBUTE.finditer(attributes) if m[1].lower() in kinds
                for x in (m[2] or m[3] or m[4] or "").split())
 
 
@@ -118,7 +132,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 while asides[outer]:
                     asides[outer] = False
                     outer = parents[outer]
-            elif name in ASIDE and name != "form":
+            elif name in ASIDE and name != "form" and not (name == "header" and inside):
                 region = 1
             elif region != 1 and (name == "form" or m[3] and named_aside(name, m[3], inside)):
                 asides.append(True)
