@@ -9,7 +9,7 @@ from starmart.functions.text import parse_user_id
 from starmart.functions.time import epoch_ms_to_timestamp, utc_date_of
 from starmart.operators.matching import PLAY_PAGE
 from starmart.operators.sequence import with_last_before, with_next_time, with_running_sum
-from starmart.plans.listening import distinct_plays, log
+from starmart.plans.listening import distinct_plays, log, plays_of
 
 _HOUR, _DAY = 3_600, 86_400
 FEEDBACK = {"thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playlist_adds": "Add to Playlist"}
@@ -137,3 +137,48 @@ SELECT TRY_CAST(userId AS INTEGER) AS user_id, make_timestamp(moved * 1000) AS u
        pa AS plays_after, da AS active_days_after, pa / nullif(da, 0) AS plays_per_day_after
 FROM n
 """
+
+
+def shared_listening(plays: DataFrame) -> DataFrame:
+    """Users on whose account several sessions play in the same second, from plays with ``ts`` and ``length``.
+
+    A session plays from the first to the last second of plays that touch or overlap.  Sums of starts and ends, carried
+    from hour to hour, count the sessions at any time; no two plays are compared with each other.
+    """
+    user, session = ["userId"], ["userId", "sessionId"]
+    start = F.floor(F.col("ts") / 1000)
+    spans = plays.select(*session, start.alias("start"), (start + F.ceil("length")).alias("end")).distinct()
+    marks = spans.select(*session, F.explode(F.array(
+        F.struct(F.col("start").alias("second"), F.lit(1).alias("step")),
+        F.struct(F.col("end").alias("second"), F.lit(-1).alias("step")))).alias("m")).groupBy(
+        *session, F.col("m.second").alias("second")).agg(F.sum("m.step").alias("step"))
+    songs = with_running_sum(marks, session, ["second"], "step", "second", "songs", _HOUR)
+    before = F.col("songs") - F.col("step")
+    edges = songs.select(*session, "second", ((F.col("songs") > 0).cast("int") - (before > 0).cast("int")).alias("step")).where("step <> 0")
+
+    steps = edges.groupBy(*user, "second").agg(F.sum("step").alias("step"))
+    playing = with_running_sum(steps, user, ["second"], "step", "second", "playing", _HOUR)
+    timed = with_next_time(playing, user, F.lit(True), "second", "until", _HOUR).withColumn(
+        "shared", F.when(F.col("playing") > 1, F.col("until") - F.col("second")).otherwise(0))
+    # a session takes part if shared seconds passed between one of its starts and the end after it
+    passed = with_running_sum(timed, user, ["second"], "shared", "second", "passed", _HOUR).select(
+        *user, "second", "playing", "shared", (F.col("passed") - F.col("shared")).alias("passed"))
+    part = edges.join(passed, [*user, "second"]).groupBy(*session).agg((-F.sum(F.col("step") * F.col("passed"))).alias("own")).where("own > 0")
+    totals = passed.groupBy(*user).agg(F.sum("shared").alias("overlap_seconds"), F.max("playing").alias("max_sessions"))
+    return totals.where("overlap_seconds > 0").join(part.groupBy(*user).agg(F.count("*").alias("sessions")), user).select(
+        parse_user_id("userId").alias("user_id"), "overlap_seconds", "sessions", "max_sessions")
+
+
+def overlapping_listening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts on which several sessions play at the same moment, as shared or automated ones do."""
+    return shared_listening(plays_of(log(spark, source_dir)).where("userId <> '' AND length > 0"))
+
+
+OVERLAPPING_LISTENING_SQL = """
+WITH busy AS (
+  SELECT DISTINCT userId, sessionId, unnest(range(ts // 1000, ts // 1000 + CAST(ceil(length) AS BIGINT))) AS s
+  FROM listen_events WHERE page = 'NextSong' AND userId <> '' AND length > 0),
+n AS (SELECT *, count(*) OVER (PARTITION BY userId, s) AS n FROM busy)
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, count(DISTINCT s) AS overlap_seconds, count(DISTINCT sessionId) AS sessions, max(n) AS max_sessions
+FROM n WHERE n > 1 GROUP BY userId
+"""
