@@ -30,7 +30,7 @@ from starmart.sources.json_load import (Mapping, loadable, parse_outcome, persis
 from starmart.sources.tables import read_table, staged_songs_view
 from starmart.spec import SONGPLAYS, STAGING_EVENTS
 from starmart.streaming.sinks import (batch_rows, batch_versioned_writer, latest_versions,
-                                      parquet_stream, run_available)
+                                      new_record_counter, parquet_stream, run_available)
 from starmart.warehouse import list_names, read_small_text, write_small_text
 
 INACTIVITY_GAP_MS = 30 * 60 * 1000
@@ -113,14 +113,10 @@ def streaming_active_users_per_hour(spark: SparkSession, source_dir: str,
                                     root: str | None = None) -> DataFrame:
     """Distinct active users, sessions and records per event-time hour of the live log."""
     root = _root(spark, root, "stream_hour")
-    per_key = (_log_stream(spark, source_dir).dropDuplicates()
-               .groupBy(_hour_start().alias("hour_start"), "userId", "sessionId")
-               .agg(F.count(F.lit(1)).alias("events")))
-    writer = per_key.writeStream.outputMode("update").foreachBatch(
-        batch_versioned_writer(f"{root}/out"))
+    writer = _log_stream(spark, source_dir).writeStream.foreachBatch(new_record_counter(
+        root, "ts", {"hour_start": _hour_start(), "userId": F.col("userId"), "sessionId": F.col("sessionId")}, "events"))
     run_available(writer, f"{root}/checkpoint")
-    current = latest_versions(spark, f"{root}/out", ["hour_start", "userId", "sessionId"])
-    return (current.groupBy("hour_start")
+    return (batch_rows(spark, f"{root}/out").groupBy("hour_start")
             .agg(F.countDistinct(F.when(F.col("userId") != "", F.col("userId"))).alias("active_users"),
                  F.countDistinct("sessionId").alias("sessions"),
                  F.sum("events").alias("events")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.warehouse import path_exists
@@ -64,6 +64,32 @@ def batch_versioned_writer(out: str, prepare: Callable[[DataFrame, int], DataFra
     return write
 
 
+def new_record_counter(root: str, time: str, keys: dict[str, Column], count: str):
+    """A ``foreachBatch`` function counting records per key, each record once however often it is delivered.
+
+    Batch N stores its records that no earlier batch had under ``<root>/seen`` and their
+    number per key under ``<root>/out``.  Earlier records are looked up in storage, and only
+    within the batch's range of ``time``, so nothing is held in memory between batches.
+    """
+    def new_records(batch: DataFrame, batch_id: int) -> DataFrame:
+        if not path_exists(batch.sparkSession, f"{root}/seen"):
+            return batch.distinct()
+        first, last = batch.agg(F.min(time), F.max(time)).first()
+        seen = batch.sparkSession.read.schema(f"{BATCH_COL} long, {batch.schema.toDDL()}").parquet(f"{root}/seen")
+        near = F.col(time).between(first, last) | F.col(time).isNull()
+        return batch.subtract(seen.where((F.col(BATCH_COL) < batch_id) & near).select(*batch.columns))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for folder, rows in (
+                ("seen", lambda: new_records(batch, batch_id)),
+                ("out", lambda: batch.sparkSession.read.schema(batch.schema).parquet(f"{root}/seen/{BATCH_COL}={batch_id}")
+                 .groupBy(*[c.alias(name) for name, c in keys.items()]).agg(F.count(F.lit(1)).alias(count)))):
+            target = f"{root}/{folder}/{BATCH_COL}={batch_id}"
+            if not path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+                rows().write.mode("overwrite").parquet(target)
+    return write
+
+
 def latest_versions(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """Rows of the newest batch that wrote each key (update-mode snapshots)."""
     df = spark.read.parquet(out)

@@ -101,3 +101,11 @@ def test_log_file_ingest_resumes_without_repeats(spark, sf01):
     streamed = sj.streaming_log_file_ingest(spark, src, root=root, max_files_per_trigger=1)
     batch = jobs.load_staging_events(spark, sf01)
     assert _rows(streamed, ("staging_event_id",)) == _rows(batch, ("staging_event_id",))
+
+
+@pytest.mark.parametrize("query", [sj.streaming_active_users_per_hour])
+def test_counts_keep_no_records_in_memory(spark, sf001, query):
+    """Earlier records are looked up in storage, so the stream has no state that grows with the log."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert query(spark, sf001, root=root).count() > 0
+    assert os.path.isdir(os.path.join(root, "checkpoint")) and not os.path.exists(os.path.join(root, "checkpoint", "state"))
