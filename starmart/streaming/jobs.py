@@ -96,17 +96,13 @@ def streaming_plays_per_minute(spark: SparkSession, source_dir: str,
                                root: str | None = None) -> DataFrame:
     """Plays and listeners per one-minute event-time window; late records still count."""
     root = _root(spark, root, "stream_minute")
-    per_user = (_log_stream(spark, source_dir).where(F.col("page") == PLAY_PAGE)
-                .dropDuplicates()
-                .groupBy(_minute_start().alias("window_start"), "userId")
-                .agg(F.count(F.lit(1)).alias("plays")))
-    writer = per_user.writeStream.outputMode("update").foreachBatch(
-        batch_versioned_writer(f"{root}/out"))
+    plays = _log_stream(spark, source_dir).where(F.col("page") == PLAY_PAGE)
+    writer = plays.writeStream.foreachBatch(new_record_counter(
+        root, "ts", {"window_start": _minute_start(), "userId": F.col("userId")}, "plays"))
     run_available(writer, f"{root}/checkpoint")
-    current = latest_versions(spark, f"{root}/out", ["window_start", "userId"])
-    return (current.groupBy("window_start")
+    return (batch_rows(spark, f"{root}/out").groupBy("window_start")
             .agg(F.sum("plays").alias("plays"),
-                 F.count_if(F.col("userId") != "").alias("listeners")))
+                 F.countDistinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners")))
 
 
 def streaming_active_users_per_hour(spark: SparkSession, source_dir: str,

@@ -103,7 +103,7 @@ def test_log_file_ingest_resumes_without_repeats(spark, sf01):
     assert _rows(streamed, ("staging_event_id",)) == _rows(batch, ("staging_event_id",))
 
 
-@pytest.mark.parametrize("query", [sj.streaming_active_users_per_hour])
+@pytest.mark.parametrize("query", [sj.streaming_plays_per_minute, sj.streaming_active_users_per_hour])
 def test_counts_keep_no_records_in_memory(spark, sf001, query):
     """Earlier records are looked up in storage, so the stream has no state that grows with the log."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
