@@ -112,3 +112,10 @@ def test_two_records_on_a_line_set_their_file_aside(spark, tmp_path):
         ("b.json", 0, "D", []), ("b.json", 1, "E", [])]
     aside, = [r for r in got if not r.artist]
     assert aside.file_path.endswith("a.json") and aside.problems[0].problem == "truncated"
+
+
+def test_a_record_is_parsed_once_for_all_its_columns(spark):
+    files = spark.createDataFrame([("a", "{}")], "file_path string, body string")
+    outcome = parse_outcome(files, Mapping.by_names(STAGING_EVENTS))
+    plan = outcome._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("from_json(") + plan.count("jsontostructsevaluator(") == 1
