@@ -4,8 +4,9 @@ Every job takes a ``root`` folder for its output and checkpoint; calling it
 again with the same root resumes where the last run stopped.  Without a
 root, a fresh folder below ``spark.checkpoint.dir`` is used.
 
-State grows with the distinct records seen, because late records are
-accepted however late they are (no watermark can drop them).  Large state
+The counts per minute and hour look up earlier records in storage.  In the
+other jobs state grows with the distinct records seen, because late records
+are accepted however late they are (no watermark can drop them).  Large state
 belongs in the RocksDB state store, which :func:`use_rocksdb_state` selects
 for queries started afterwards.
 """
