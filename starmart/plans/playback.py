@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import parse_user_id
 from starmart.functions.time import epoch_ms_to_timestamp, utc_date_of
 from starmart.operators.matching import PLAY_PAGE
+from starmart.operators.repeats import distinct_rows
 from starmart.operators.sequence import with_last_before, with_next_time, with_running_sum
 from starmart.plans.listening import distinct_plays, log, plays_of
 
@@ -106,12 +107,14 @@ GROUP BY ALL
 def upgrade_listening_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plays per active day in the 14 days before and after each user's move from free to paid."""
     events = log(spark, source_dir).where("userId <> ''")
+    # One user can hold a large share of the log.  Repeats go before rows meet by user, and the side with
+    # one row per user is the one kept in memory, so no task sorts or collects a user's rows.
     free = events.where("level = 'free'").groupBy(F.col("userId").alias("who")).agg(F.min("ts").alias("free_at"))
     paid = events.where("level = 'paid'").select("userId", "ts")
-    moved = (paid.join(free, (F.col("userId") == F.col("who")) & (F.col("ts") >= F.col("free_at")))
+    moved = (paid.join(free.hint("shuffle_hash"), (F.col("userId") == F.col("who")) & (F.col("ts") >= F.col("free_at")))
              .groupBy("who").agg(F.min("ts").alias("at")))
-    near = events.join(moved, F.col("userId") == F.col("who")).where(
-        (F.col("ts") - F.col("at")).between(-WINDOW_DAYS * _DAY * 1000, WINDOW_DAYS * _DAY * 1000 - 1)).drop("who").distinct()
+    near = distinct_rows(events, ["userId", "ts", "page"]).join(moved.hint("shuffle_hash"), F.col("userId") == F.col("who")).where(
+        (F.col("ts") - F.col("at")).between(-WINDOW_DAYS * _DAY * 1000, WINDOW_DAYS * _DAY * 1000 - 1)).drop("who")
     days = near.groupBy("userId", "at", (F.col("ts") >= F.col("at")).alias("after"), utc_date_of("ts").alias("day")).agg(
         F.count_if(F.col("page") == F.lit(PLAY_PAGE)).alias("plays"))
     sides = []
