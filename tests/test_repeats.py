@@ -25,3 +25,13 @@ def test_length_mismatch_moves_no_unused_text(spark, sf001):
 
 def test_upgrade_comparison_moves_no_unused_text(spark, sf001):
     assert "userAgent" not in _moved(playback.upgrade_listening_change(spark, sf001))
+
+
+def test_wide_rows_move_once_for_song_and_artist(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = catalogue.songplays_wide(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    last = next(line for line in plan.splitlines() if "Join" in line)
+    assert "song_id" in last and "artist_id" in last
