@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import parse_user_id
 from starmart.functions.time import utc_date_of
 from starmart.plans.listening import distinct_plays, log
-from starmart.session import fresh_folder
+from starmart.session import checkpoint_root, fresh_folder
 
 FOLDS = 5
 DAY_MS = 86_400_000
@@ -180,7 +180,7 @@ def upgrade_propensity(spark: SparkSession, source_dir: str, model_path: str | N
 # ---- plays forecast -----------------------------------------------------------------
 
 def daily_plays(events: DataFrame) -> DataFrame:
-    return distinct_plays(events).groupBy(utc_date_of("ts").alias("day")).agg(
+    return distinct_plays(events, "ts").groupBy(utc_date_of("ts").alias("day")).agg(
         F.count(F.lit(1)).cast("double").alias("plays"))
 
 
@@ -214,4 +214,6 @@ def forecast_daily_plays(series: DataFrame, horizon: int = 14, skip_last_day: bo
 
 def daily_plays_forecast(spark: SparkSession, source_dir: str, horizon: int = 14) -> DataFrame:
     """Forecast of daily plays for the ``horizon`` days after the log ends."""
-    return forecast_daily_plays(daily_plays(log(spark, source_dir)), horizon)
+    checkpoint_root(spark)
+    # The fit reads the series several times; it has one row per day and is stored once.
+    return forecast_daily_plays(daily_plays(log(spark, source_dir)).checkpoint(), horizon)
