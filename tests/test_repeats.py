@@ -19,6 +19,10 @@ def _moved(df) -> str:
     return " ".join(re.findall(r"hashpartitioning\(.*", plan))
 
 
+def test_seconds_per_user_moves_no_unused_text(spark, sf001):
+    assert "userAgent" not in _moved(listening.listening_seconds_per_user(spark, sf001))
+
+
 def test_daily_series_moves_no_unused_text(spark, sf001):
     assert "userAgent" not in _moved(models.daily_plays(listening.log(spark, sf001)))
 
