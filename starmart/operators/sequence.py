@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 _B = "_seq_bucket"
+_G = "_seq_group"
 _RN = "_seq_rn"
 
 
@@ -90,13 +91,19 @@ def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: st
     return out.drop(_B, "_before", "_ck_b", *[f"_ck_{k}" for k in keys])
 
 
-def _with_summary(local: DataFrame, summary: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Join each bucket's ``value`` to its rows, NULL keys included."""
-    named = summary.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], F.col(_B).alias("_ck_b"), value)
-    cond = F.col(_B) == F.col("_ck_b")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_ck_{k}"))
-    return local.join(named, cond, "left").drop("_ck_b", *[f"_ck_{k}" for k in keys])
+def _grouped(df: DataFrame, keys: list[str], time_col: str, bucket_ms: int) -> DataFrame:
+    """Key and bucket as one column.
+
+    Unlike its fields it is never NULL, so that a plain join on it finds NULL keys too and, after a
+    window over the same column, needs no further shuffle of the rows.
+    """
+    return df.withColumn(_G, F.struct(*keys, F.floor(F.col(time_col) / F.lit(bucket_ms)).alias(_B)))
+
+
+def _with_summary(local: DataFrame, summary: DataFrame, value: str) -> DataFrame:
+    """Join each bucket's ``value`` to its rows; rows without a time get none."""
+    named = summary.where(F.col(_G)[_B].isNotNull()).select(F.col(_G).alias("_of"), value)
+    return local.join(named, F.col(_G) == F.col("_of"), "left").drop("_of", _G)
 
 
 def with_last_before(df: DataFrame, keys: list[str], order: list, value: str, time_col: str, out_col: str,
@@ -105,22 +112,20 @@ def with_last_before(df: DataFrame, keys: list[str], order: list, value: str, ti
 
     ``order`` holds sort columns, ``time_col`` ascending first.
     """
-    w = Window.partitionBy(*keys, _B).orderBy(*order)
+    w = Window.partitionBy(_G).orderBy(*order)
     before, whole = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = _bucketed(df, time_col, bucket_ms).select(
-        "*", F.last(value, True).over(before).alias(out_col), F.last(value, True).over(whole).alias("_last"))
-    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = local.groupBy(*keys, _B).agg(F.any_value("_last").alias("_last")).withColumn("_carry", F.last("_last", True).over(earlier))
-    return _with_summary(local.drop("_last"), carry, keys, "_carry").withColumn(
-        out_col, F.coalesce(out_col, "_carry")).drop(_B, "_carry")
+    grouped = _grouped(df, keys, time_col, bucket_ms)
+    local = grouped.select("*", F.last(value, True).over(before).alias(out_col), F.last(value, True).over(whole).alias("_last"))
+    earlier = Window.partitionBy(*[F.col(_G)[k] for k in keys]).orderBy(F.col(_G)[_B]).rowsBetween(Window.unboundedPreceding, -1)
+    carry = local.groupBy(_G).agg(F.any_value("_last").alias("_last")).withColumn("_carry", F.last("_last", True).over(earlier))
+    return _with_summary(local.drop("_last"), carry, "_carry").withColumn(out_col, F.coalesce(out_col, "_carry")).drop("_carry")
 
 
 def with_next_time(df: DataFrame, keys: list[str], of, time_col: str, out_col: str, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Add ``out_col``: the closest later time among the key's rows for which ``of`` holds; equal times are not later."""
-    marked = _bucketed(df, time_col, bucket_ms).withColumn("_time", F.when(of, F.col(time_col)))
-    later = Window.partitionBy(*keys, _B).orderBy(F.desc(time_col)).rangeBetween(Window.unboundedPreceding, -1)
+    marked = _grouped(df, keys, time_col, bucket_ms).withColumn("_time", F.when(of, F.col(time_col)))
+    later = Window.partitionBy(_G).orderBy(F.desc(time_col)).rangeBetween(Window.unboundedPreceding, -1)
     local = marked.withColumn(out_col, F.last("_time", True).over(later))
-    after = Window.partitionBy(*keys).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
-    carry = marked.groupBy(*keys, _B).agg(F.min("_time").alias("_first")).withColumn("_carry", F.last("_first", True).over(after))
-    return _with_summary(local.drop("_time"), carry, keys, "_carry").withColumn(
-        out_col, F.coalesce(out_col, "_carry")).drop(_B, "_carry")
+    after = Window.partitionBy(*[F.col(_G)[k] for k in keys]).orderBy(F.desc(F.col(_G)[_B])).rowsBetween(Window.unboundedPreceding, -1)
+    carry = marked.groupBy(_G).agg(F.min("_time").alias("_first")).withColumn("_carry", F.last("_first", True).over(after))
+    return _with_summary(local.drop("_time"), carry, "_carry").withColumn(out_col, F.coalesce(out_col, "_carry")).drop("_carry")

@@ -40,7 +40,7 @@ def concurrent_plays(plays: DataFrame) -> DataFrame:
 
 def peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each day's highest number of songs playing at the same moment."""
-    return concurrent_plays(distinct_plays(log(spark, source_dir)).where("length > 0"))
+    return concurrent_plays(distinct_plays(log(spark, source_dir), "ts", "length").where("length > 0"))
 
 
 PEAK_CONCURRENT_PLAYS_SQL = """
@@ -62,7 +62,8 @@ def reception(events: DataFrame) -> DataFrame:
     """
     keys = ["sessionId", "userId"]
     is_play = F.col("page") == F.lit(PLAY_PAGE)
-    rows = events.where((F.col("userId") != "") & F.col("page").isin(PLAY_PAGE, *FEEDBACK.values())).distinct().select(
+    heard = events.where((F.col("userId") != "") & F.col("page").isin(PLAY_PAGE, *FEEDBACK.values()))
+    rows = distinct_rows(heard, [*keys, "ts", "itemInSession", "page", "length", "artist", "song"]).select(
         *keys, "ts", "itemInSession", "page", "length", F.when(is_play, F.struct("artist", "song")).alias("played"))
     # of plays that tie, the smallest comes last and so gets the feedback; feedback at the same place precedes them
     order = [F.asc("ts"), F.asc("itemInSession"), F.col("played").isNotNull(), F.desc_nulls_first("played.artist"),
@@ -106,9 +107,9 @@ GROUP BY ALL
 
 def upgrade_listening_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plays per active day in the 14 days before and after each user's move from free to paid."""
-    events = log(spark, source_dir).where("userId <> ''")
     # One user can hold a large share of the log.  Repeats go before rows meet by user, and the side with
     # one row per user is the one kept in memory, so no task sorts or collects a user's rows.
+    events = log(spark, source_dir).where("userId <> ''")
     free = events.where("level = 'free'").groupBy(F.col("userId").alias("who")).agg(F.min("ts").alias("free_at"))
     paid = events.where("level = 'paid'").select("userId", "ts")
     moved = (paid.join(free.hint("shuffle_hash"), (F.col("userId") == F.col("who")) & (F.col("ts") >= F.col("free_at")))

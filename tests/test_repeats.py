@@ -35,6 +35,11 @@ def test_upgrade_comparison_moves_no_unused_text(spark, sf001):
     assert "userAgent" not in _moved(playback.upgrade_listening_change(spark, sf001))
 
 
+def test_reception_moves_rows_once_for_each_look_at_neighbours(spark, sf001):
+    moved = _moved(playback.song_reception(spark, sf001))
+    assert "userAgent" not in moved and "coalesce(sessionId" not in moved
+
+
 def test_wide_rows_move_once_for_song_and_artist(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
