@@ -36,7 +36,9 @@ def songplay_candidates(events: DataFrame, songs: DataFrame,
         start_time_of("ts").alias("start_time"), "user_id", "level",
         "session_id", "location", "user_agent", "artist", "song")
     matched = match_songs(plays, songs, ignore_trailing_blanks=ignore_trailing_blanks)
-    return matched.select(*FACT_COLUMNS).distinct()
+    # Dealt out by time and session first, plays are compared in even parts, not already beside the join,
+    # where a popular song's plays would be held a second time.
+    return matched.select(*FACT_COLUMNS).repartition("start_time", "session_id", "user_id").distinct()
 
 
 def user_candidates(events: DataFrame) -> DataFrame:

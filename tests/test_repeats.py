@@ -40,6 +40,12 @@ def test_reception_moves_rows_once_for_each_look_at_neighbours(spark, sf001):
     assert "userAgent" not in moved and "coalesce(sessionId" not in moved
 
 
+def test_plays_are_compared_after_they_leave_the_join(spark, sf001):
+    plan = star.songplay_candidates(*star.landed_inputs(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    between = plan[plan.index("REPARTITION_BY_COL"):plan.index("Join")]
+    assert "Aggregate" not in between
+
+
 def test_wide_rows_move_once_for_song_and_artist(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
