@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_root
-from starmart.plans.listening import distinct_plays, log
+from starmart.plans.listening import log, plays_of
 from starmart.plans.sessions import play_neighbours
 
 DAMPING = 0.85
@@ -28,7 +28,7 @@ DAMPING = 0.85
 def transition_edges(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): artists with a play, and weighted edges between different artists."""
     n = play_neighbours(spark, source_dir, artist_required=True)
-    nodes = (distinct_plays(log(spark, source_dir)).where(F.col("artist").isNotNull())
+    nodes = (plays_of(log(spark, source_dir)).where(F.col("artist").isNotNull())
              .select(F.col("artist").alias("node")).distinct())
     edges = (n.where(F.col("has_prev") & (F.col("prev_artist") != F.col("artist")))
              .groupBy(F.col("prev_artist").alias("src"), F.col("artist").alias("dst"))

@@ -31,6 +31,10 @@ def test_length_mismatch_moves_no_unused_text(spark, sf001):
     assert "userAgent" not in _moved(catalogue.song_length_mismatch(spark, sf001))
 
 
+def test_neighbouring_plays_move_no_unused_text(spark, sf001):
+    assert "userAgent" not in _moved(sessions.play_neighbours(spark, sf001))
+
+
 def test_upgrade_comparison_moves_no_unused_text(spark, sf001):
     assert "userAgent" not in _moved(playback.upgrade_listening_change(spark, sf001))
 
