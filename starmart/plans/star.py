@@ -35,7 +35,8 @@ def songplay_candidates(events: DataFrame, songs: DataFrame,
     plays = song_plays(events).select(
         start_time_of("ts").alias("start_time"), "user_id", "level",
         "session_id", "location", "user_agent", "artist", "song")
-    matched = match_songs(plays, songs, ignore_trailing_blanks=ignore_trailing_blanks)
+    # Plays pass by a hash table of the catalogue; a sort-merge join would hold all plays of a popular song to sort them.
+    matched = match_songs(plays, songs.hint("shuffle_hash"), ignore_trailing_blanks=ignore_trailing_blanks)
     # Dealt out by time and session first, plays are compared in even parts, not already beside the join,
     # where a popular song's plays would be held a second time.
     return matched.select(*FACT_COLUMNS).repartition("start_time", "session_id", "user_id").distinct()

@@ -92,7 +92,7 @@ def test_hot_song_join_is_split_when_the_catalogue_is_too_big_to_broadcast(spark
             else:
                 spark.conf.set(k, v)
     assert got == expected
-    assert "SortMergeJoin(skew=true)" in plan
+    assert "ShuffledHashJoin(skew=true)" in plan
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):

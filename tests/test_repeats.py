@@ -50,6 +50,16 @@ def test_plays_are_compared_after_they_leave_the_join(spark, sf001):
     assert "Aggregate" not in between
 
 
+def test_no_task_sorts_the_plays_of_a_popular_song_to_match_them(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = star.songplay_candidates(*star.landed_inputs(spark, sf001))
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+
+
 def test_wide_rows_move_once_for_song_and_artist(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
