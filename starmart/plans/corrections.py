@@ -6,6 +6,7 @@ others stay where they are, with their ids.
 
 Deliveries are stored side by side and never changed; a list of files names the latest for each.
 Only the seconds and users that a correction touches are built again to see what still supports a row.
+Records and rows outside their range are left out before anything is moved to compare it.
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ def _same_rows(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def _in_range(df: DataFrame, value: Column, of: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``value`` is NULL or within the range of ``column`` in ``of``; all others for ``left_anti``."""
+    ends = F.broadcast(of.agg(F.min(column).alias("_low"), F.max(column).alias("_high")))
+    return df.join(ends, value.isNull() | value.between(F.col("_low"), F.col("_high")), how)
+
+
 class CorrectableStar:
     """songplays, users and time below ``root``, kept in line with the latest delivery of every log file.
 
@@ -64,6 +71,12 @@ class CorrectableStar:
     def _rows(self, spec: TableSpec, records: DataFrame) -> DataFrame:
         return star.STAR_BUILDERS[spec.name](staged_events_view(records), self.songs).select(*spec.data_columns)
 
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        """``rows``, stored compressed because several steps read them."""
+        folder = f"{self.root}/changes/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def deliver(self, records: DataFrame) -> DataFrame:
         """Take in log records with their ``source_file``; returns how songplays changed.
 
@@ -86,7 +99,10 @@ class CorrectableStar:
         replaced = current.join(files, "source_file", "left_semi").unionByName(
             self._records(stopped, records).drop("delivery"))
         others = current.join(files, "source_file", "left_anti")
-        changes = {spec: self._bring_in_line(spec, replaced, new, others) for spec in _SUPPORT}
+        if live or stopped:
+            changes = {spec: self._bring_in_line(spec, replaced, new, others) for spec in _SUPPORT}
+        else:
+            changes = {spec: self._fill(spec, new) for spec in _SUPPORT}
         for delivery in stopped:
             write_small_text(self.spark, f"{self.root}/_states/{delivery}", _DEAD)
         write_small_text(self.spark, f"{self.root}/_states/{name}", _LIVE)
@@ -94,19 +110,33 @@ class CorrectableStar:
         return removed.select(F.lit("removed").alias("change"), "*").unionByName(
             added.select(F.lit("added").alias("change"), "*"))
 
+    def _fill(self, spec: TableSpec, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add the first rows of a table, with nothing to compare them to; returns no removed rows and those added."""
+        self.wh.append(spec, self._rows(spec, new))
+        files = self.spark.read.schema(self.wh.stored(spec).schema).parquet(self.wh.location(spec))
+        added = files.select(*spec.data_columns)
+        return added.where(F.lit(False)), added
+
     def _bring_in_line(self, spec: TableSpec, replaced: DataFrame, new: DataFrame,
                        others: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Remove a table's rows that nothing supports any more and add those it lacks; returns both."""
         self.wh.create(spec)
         key, value = _SUPPORT[spec]
-        wanted = self._rows(spec, new)
-        doubtful = self._rows(spec, replaced).subtract(wanted).checkpoint()
+        wanted = self._kept(self._rows(spec, new))
+        doubtful = self._kept(self._rows(spec, replaced).subtract(wanted))
         touched = doubtful.select(F.col(key).alias("touched")).distinct()
-        near = others.join(touched, value().eqNullSafe(F.col("touched")), "left_semi")
-        lost = doubtful.subtract(self._rows(spec, near)).checkpoint()
-        fresh = wanted.subtract(self.wh.stored(spec).select(*spec.data_columns)).checkpoint()
+        near = _in_range(others, value(), doubtful, key).join(touched, value().eqNullSafe(F.col("touched")), "left_semi")
+        lost = self._kept(doubtful.subtract(self._rows(spec, near)))
+        stored = _in_range(self.wh.stored(spec), F.col(key), wanted, key)
+        fresh = self._kept(wanted.subtract(stored.select(*spec.data_columns)))
+
+        def without_lost(rows: DataFrame) -> DataFrame:
+            near_lost = _in_range(rows, F.col(key), lost, key)
+            return near_lost.join(lost, _same_rows(near_lost, lost, spec.data_columns), "left_anti").unionByName(
+                _in_range(rows, F.col(key), lost, key, "left_anti"))
+
         if not lost.isEmpty():
-            self.wh.rewrite(spec, lambda rows: rows.join(lost, _same_rows(rows, lost, spec.data_columns), "left_anti"), added=fresh)
+            self.wh.rewrite(spec, without_lost, added=fresh)
         elif not fresh.isEmpty():
             self.wh.append(spec, fresh)
         return lost, fresh

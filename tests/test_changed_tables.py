@@ -66,6 +66,19 @@ def test_corrected_files_replace_their_rows(spark, landed, monkeypatch):
     assert sorted(after) == sorted(again.wh.table(SONGPLAYS).collect())
 
 
+def test_first_delivery_builds_the_fact_once(spark, landed, monkeypatch):
+    events, songs = landed
+    built, build = [], star.STAR_BUILDERS["songplays"]
+    monkeypatch.setitem(star.STAR_BUILDERS, "songplays", lambda ev, so: built.append(1) or build(ev, so))
+    held = CorrectableStar(spark, fresh_folder(spark, "test_first"), songs)
+    changes = held.deliver(events)
+    assert len(built) == 1
+    facts = rows_of(held.wh.table(SONGPLAYS), (SONGPLAYS.identity,))
+    assert facts and {r.change for r in changes.select("change").distinct().collect()} == {"added"}
+    held.deliver(events.where("page = 'NextSong'").limit(1).withColumn("userId", F.lit("424242")))
+    assert rows_of(changes.drop("change"), ()) == facts
+
+
 def test_a_fact_stays_while_another_file_supports_it(spark, landed):
     events, songs = landed
     plays = events.where("page = 'NextSong' AND userId <> ''")
