@@ -195,11 +195,11 @@ def varchar_limit_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def primary_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated primary-key values in the users and songs tables, reported not rejected."""
-    cands = _candidates(spark, source_dir)
-    users = key_violations(enforce(cands["users"], USERS), USERS).select(
+    events, catalogue = star.landed_inputs(spark, source_dir)
+    users = key_violations(enforce(star.user_candidates(events), USERS), USERS).select(
         F.lit("users").alias("table_name"), F.col("user_id").cast("string").alias("key_value"),
         "occurrences")
-    songs = key_violations(enforce(cands["songs"], SONGS), SONGS).select(
+    songs = key_violations(enforce(star.song_candidates(catalogue), SONGS), SONGS).select(
         F.lit("songs").alias("table_name"), F.col("song_id").alias("key_value"), "occurrences")
     return users.unionByName(songs)
 

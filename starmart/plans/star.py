@@ -28,6 +28,9 @@ from starmart.operators.matching import match_songs, song_plays
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id",
                 "session_id", "location", "user_agent"]
 
+PLAYS_PER_TASK = 500_000
+"""Song plays whose fact rows one task compares; about 0.5 GB of memory with usual texts."""
+
 
 def songplay_candidates(events: DataFrame, songs: DataFrame,
                         ignore_trailing_blanks: bool = False) -> DataFrame:
@@ -39,7 +42,11 @@ def songplay_candidates(events: DataFrame, songs: DataFrame,
     matched = match_songs(plays, songs.hint("shuffle_hash"), ignore_trailing_blanks=ignore_trailing_blanks)
     # Dealt out by time and session first, plays are compared in even parts, not already beside the join,
     # where a popular song's plays would be held a second time.
-    return matched.select(*FACT_COLUMNS).repartition("start_time", "session_id", "user_id").distinct()
+    keys = ["start_time", "session_id", "user_id"]
+    parts = -(-plays.count() // PLAYS_PER_TASK)
+    if parts > int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        keys = [parts, *keys]  # more plays mean more tasks, not larger ones
+    return matched.select(*FACT_COLUMNS).repartition(*keys).distinct()
 
 
 def user_candidates(events: DataFrame) -> DataFrame:

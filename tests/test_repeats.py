@@ -60,6 +60,16 @@ def test_no_task_sorts_the_plays_of_a_popular_song_to_match_them(spark, sf001):
     assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
 
 
+def test_more_plays_are_compared_in_more_tasks_not_larger_ones(spark, sf001, monkeypatch):
+    events, songs = star.landed_inputs(spark, sf001)
+    expected = sorted(map(str, star.songplay_candidates(events, songs).collect()))
+    monkeypatch.setattr(star, "PLAYS_PER_TASK", 100)
+    facts = star.songplay_candidates(events, songs)
+    plays = events.where("page = 'NextSong'").count()
+    assert facts.rdd.getNumPartitions() == -(-plays // 100) > 8
+    assert sorted(map(str, facts.collect())) == expected
+
+
 def test_wide_rows_move_once_for_song_and_artist(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
